@@ -31,8 +31,8 @@ def parse_date(text: Column) -> Column:
     """
     tok = date_token(text)
     return (
-        F.when(tok.rlike(_MDY), F.try_to_date(tok, F.lit("M/d/yyyy")))
-        .when(tok.rlike(_ISO), F.try_to_date(tok, F.lit("yyyy-MM-dd")))
+        F.when(tok.rlike(_MDY), F.try_to_date(tok, "M/d/yyyy"))
+        .when(tok.rlike(_ISO), F.try_to_date(tok, "yyyy-MM-dd"))
     )
 
 
