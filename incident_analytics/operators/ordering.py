@@ -5,8 +5,11 @@ rows are range-partitioned on the order (Spark samples the boundaries), sorted
 within each partition, and numbered within their partition; a table with one
 row per partition (so its size is bounded by the partition count, not by the
 data) carries each partition's offset or running value and is broadcast back.
-The order columns must give a total order (append a unique id), which also
-makes the numbering repeatable when a lost task is recomputed.
+The order columns must give a total order (append a unique id).  The
+numbered rows are checkpointed to the shared folder before they are used
+twice: range boundaries are sampled per shuffle, so two evaluations of the
+same plan could otherwise cut the order at different places, and a lost
+executor must not be able to renumber rows that were already counted.
 """
 
 from __future__ import annotations
@@ -29,12 +32,13 @@ def range_numbered(
     n = _partitions(df, num_partitions)
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     mid = F.monotonically_increasing_id()
-    return (
+    numbered = (
         ranged.withColumn("_mid", mid)
         .withColumn("_part", F.shiftright(F.col("_mid"), 33))
         .withColumn("_idx", F.col("_mid") - F.shiftleft(F.col("_part"), 33))
         .drop("_mid")
     )
+    return numbered.checkpoint(eager=True)
 
 
 def with_position(
