@@ -1,0 +1,58 @@
+"""Bounded-memory summaries: frequent values (Misra-Gries).
+
+Each task keeps at most ``k`` counters.  Arrow batches of the task's rows are
+counted and merged into the counters; whenever more than ``k`` remain, the
+(k+1)-th largest count is subtracted from all of them (the mergeable-summary
+rule), and the task records how much it subtracted.  For any value x,
+``sum of its counters <= true count <= sum of its counters + total subtracted``,
+and the total subtracted is at most (non-null rows) / (k + 1).  Only the
+counters (at most k per task) are shuffled.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def _summaries(k: int):
+    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counters = pd.Series(dtype="int64")
+        subtracted = 0
+        for pdf in batches:
+            counts = pdf["value"].dropna().value_counts()
+            merged = counters.add(counts, fill_value=0).astype("int64")
+            if len(merged) > k:
+                cut = int(merged.nlargest(k + 1).iloc[-1])
+                merged = merged[merged > cut] - cut
+                subtracted += cut
+            counters = merged
+        out = pd.DataFrame(
+            {"value": counters.index.astype(object), "counter": counters.values.astype("int64")}
+        )
+        out["subtracted"] = 0
+        marker = pd.DataFrame({"value": [None], "counter": [0], "subtracted": [subtracted]})
+        yield pd.concat([out, marker], ignore_index=True)
+
+    return summarize
+
+
+def frequent_values(df: DataFrame, column: str, k: int) -> DataFrame:
+    """Candidate frequent values of ``column`` with bounds on their counts:
+    ``low`` (never above the true count) and ``high`` = low + total subtracted
+    (never below it; at most non-null rows / (k + 1) above it)."""
+    summaries = df.select(F.col(column).cast("string").alias("value")).mapInPandas(
+        _summaries(k), "value STRING, counter BIGINT, subtracted BIGINT"
+    )
+    slack = summaries.agg(F.sum("subtracted").alias("slack"))
+    counters = (
+        summaries.where(F.col("value").isNotNull())
+        .groupBy("value")
+        .agg(F.sum("counter").alias("low"))
+    )
+    return counters.join(F.broadcast(slack), how="left").select(
+        "value", "low", (F.col("low") + F.col("slack")).alias("high")
+    )

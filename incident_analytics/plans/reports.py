@@ -739,3 +739,67 @@ def daily_crash_weather(accidents: DataFrame, weather: DataFrame) -> DataFrame:
 
 def daily_crash_weather_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_crash_weather(_accidents(spark, data_dir), _weather(spark, data_dir))
+
+
+AUDIT_STORED_CONSTRAINTS_SQL = """
+SELECT 'accidents_id_null' AS rule, count(*) FILTER (WHERE accident_id IS NULL) AS violations
+FROM crash_records
+UNION ALL SELECT 'accidents_id_repeated', count(accident_id) - count(DISTINCT accident_id) FROM crash_records
+UNION ALL SELECT 'accidents_datetime_null', count(*) FILTER (WHERE crash_datetime IS NULL) FROM crash_records
+UNION ALL SELECT 'accidents_date_null', count(*) FILTER (WHERE crash_date IS NULL) FROM crash_records
+UNION ALL SELECT 'accidents_weather_orphan', count(*) FROM crash_records a
+  WHERE weather_id IS NOT NULL
+    AND NOT EXISTS (SELECT 1 FROM weather_days w WHERE w.weather_id = a.weather_id)
+UNION ALL SELECT 'weather_id_null', count(*) FILTER (WHERE weather_id IS NULL) FROM weather_days
+UNION ALL SELECT 'weather_id_repeated', count(weather_id) - count(DISTINCT weather_id) FROM weather_days
+UNION ALL SELECT 'weather_date_null', count(*) FILTER (WHERE date IS NULL) FROM weather_days
+UNION ALL SELECT 'weather_date_repeated', count(date) - count(DISTINCT date) FROM weather_days
+"""
+
+
+def _repeats(df: DataFrame, key: str) -> DataFrame:
+    """Rows beyond the first per non-null key (one grouped aggregate)."""
+    return (
+        df.where(F.col(key).isNotNull())
+        .groupBy(key)
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("bigint").alias("v"))
+    )
+
+
+def audit_stored_constraints(accidents: DataFrame, weather: DataFrame) -> DataFrame:
+    """Violations per key, uniqueness, not-null and reference rule of the
+    stored tables, one row per rule (0 included)."""
+    a = accidents.agg(
+        F.count_if(F.col("accident_id").isNull()).alias("accidents_id_null"),
+        F.count_if(F.col("crash_datetime").isNull()).alias("accidents_datetime_null"),
+        F.count_if(F.col("crash_date").isNull()).alias("accidents_date_null"),
+    )
+    w = weather.agg(
+        F.count_if(F.col("weather_id").isNull()).alias("weather_id_null"),
+        F.count_if(F.col("date").isNull()).alias("weather_date_null"),
+    )
+    orphans = find_orphans(accidents, weather).agg(F.count(F.lit(1)).alias("v"))
+
+    def rule(name: str, df: DataFrame, col: str = "v") -> DataFrame:
+        return df.select(F.lit(name).alias("rule"), F.col(col).cast("bigint").alias("violations"))
+
+    parts = [
+        rule("accidents_id_null", a, "accidents_id_null"),
+        rule("accidents_id_repeated", _repeats(accidents, "accident_id")),
+        rule("accidents_datetime_null", a, "accidents_datetime_null"),
+        rule("accidents_date_null", a, "accidents_date_null"),
+        rule("accidents_weather_orphan", orphans),
+        rule("weather_id_null", w, "weather_id_null"),
+        rule("weather_id_repeated", _repeats(weather, "weather_id")),
+        rule("weather_date_null", w, "weather_date_null"),
+        rule("weather_date_repeated", _repeats(weather, "date")),
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def audit_stored_constraints_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit_stored_constraints(_accidents(spark, data_dir), _weather(spark, data_dir))

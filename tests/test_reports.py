@@ -18,6 +18,7 @@ CASES = [
     (R.borough_serious_rate_job, R.BOROUGH_SERIOUS_RATE_SQL),
     (R.load_audit_job, R.LOAD_AUDIT_SQL),
     (R.find_orphans_job, R.FIND_ORPHANS_SQL),
+    (R.audit_stored_constraints_job, R.AUDIT_STORED_CONSTRAINTS_SQL),
     (R.grid_cell_hotspots_job, R.GRID_CELL_HOTSPOTS_SQL),
     (R.street_hotspots_job, R.STREET_HOTSPOTS_SQL),
     (R.zip_top_per_borough_job, R.ZIP_TOP_PER_BOROUGH_SQL),
