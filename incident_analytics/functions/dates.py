@@ -9,14 +9,17 @@ wall-clock values without a zone: nothing depends on the session time zone.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from incident_analytics.functions.text import strip
 
-_MDY = r"^\d{1,2}/\d{1,2}/\d{4}$"
-_ISO = r"^\d{4}-\d{2}-\d{2}$"
-_TIME = r"^(\d{1,2}):(\d{2})(:(\d{2}))?$"
+# The two written date forms, month/day/year and year-month-day, rewritten to
+# one year-month-day form; any other text becomes "--", which reads as no date.
+_DATE_FORMS = r"(?s)^(?:(\d{1,2})/(\d{1,2})/(\d{4})|(\d{4})-(\d{2})-(\d{2})|.*)$"
+_AS_YMD = "$3$4-$1$5-$2$6"
+# A time of day, H:MM or H:MM:SS, within one day.
+_CLOCK = r"^([01]?\d|2[0-3]):[0-5]\d(:[0-5]\d)?$"
 
 
 def date_token(text: Column) -> Column:
@@ -27,35 +30,52 @@ def date_token(text: Column) -> Column:
 def parse_date(text: Column) -> Column:
     """A ``DATE`` from month/day/year or year-month-day text, else null.
 
-    Impossible dates such as ``02/30/2021`` give null.
+    Impossible dates such as ``02/30/2021`` give null.  ``text`` is read once,
+    so the expression stays cheap when a filter on it is pushed to the scan.
     """
-    tok = date_token(text)
-    return (
-        F.when(tok.rlike(_MDY), F.try_to_date(tok, "M/d/yyyy"))
-        .when(tok.rlike(_ISO), F.try_to_date(tok, "yyyy-MM-dd"))
-    )
+    return F.try_to_date(F.regexp_replace(date_token(text), _DATE_FORMS, _AS_YMD), "yyyy-M-d")
 
 
-def parse_time_parts(text: Column) -> tuple[Column, Column, Column, Column]:
-    """(valid, hour, minute, second) of a time-of-day text after stripping."""
-    t = strip(text)
-    hh = F.regexp_extract(t, _TIME, 1).try_cast("int")
-    mm = F.regexp_extract(t, _TIME, 2).try_cast("int")
-    ss = F.coalesce(F.regexp_extract(t, _TIME, 4).try_cast("int"), F.lit(0))
-    valid = t.rlike(_TIME) & (hh <= 23) & (mm <= 59) & (ss <= 59)
-    return valid, hh, mm, ss
+def time_reads(text: Column) -> Column:
+    """True when ``text``, stripped, is a time of day; null for null."""
+    return strip(text).rlike(_CLOCK)
 
 
-def combine_date_time(date: Column, time_text: Column) -> Column:
-    """``TIMESTAMP_NTZ`` of a parsed date plus a time-of-day text, else null.
+def with_date_and_datetime(
+    df: DataFrame,
+    date_text: str,
+    time_text: str,
+    date_name: str,
+    datetime_name: str,
+    time_ok_name: str,
+) -> DataFrame:
+    """Adds the parsed date, whether the time reads, and the date-time.
 
-    Built field by field with ``make_timestamp_ntz``, so a time that falls in a
-    daylight-saving gap (2:30 on the spring-forward day) stays as written.
+    The date-time is a ``TIMESTAMP_NTZ`` built field by field with
+    ``make_timestamp_ntz``, so a time in a daylight-saving gap (2:30 on the
+    spring-forward day) stays as written; it is null when the date or the
+    time does not read.  The date and the clock text are computed in their own
+    projection: Catalyst does not merge it into the next one when that would
+    repeat a costly expression, so each parse runs once per row.
     """
-    valid, hh, mm, ss = parse_time_parts(time_text)
-    return F.when(
-        valid & date.isNotNull(),
+    clock = "__clock"
+    staged = df.withColumns(
+        {date_name: parse_date(F.col(date_text)), clock: strip(F.col(time_text))}
+    )
+    parts = F.split(F.col(clock), ":")
+    ok = F.col(clock).rlike(_CLOCK)
+    d = F.col(date_name)
+    ts = F.when(
+        ok & d.isNotNull(),
         F.try_make_timestamp_ntz(
-            F.year(date), F.month(date), F.dayofmonth(date), hh, mm, ss.cast("decimal(8,6)")
+            F.year(d),
+            F.month(d),
+            F.dayofmonth(d),
+            parts.getItem(0).cast("int"),
+            parts.getItem(1).cast("int"),
+            F.coalesce(F.get(parts, 2).cast("int"), F.lit(0)).cast("decimal(8,6)"),
         ),
     )
+    return staged.withColumns({datetime_name: ts, time_ok_name: F.coalesce(ok, F.lit(False))}).drop(
+        clock
+    )

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from incident_analytics.functions.dates import combine_date_time, parse_date
+from incident_analytics.functions.dates import with_date_and_datetime
 from incident_analytics.functions.measures import severity_label
 from incident_analytics.functions.numbers import finite_number, whole_count
 from incident_analytics.functions.text import is_blank
@@ -22,11 +22,16 @@ BAD_TIME = "bad_time"
 BAD_COORDINATES = "bad_coordinates"
 
 
-def failure_reason(date, datetime, lat, lon):
-    """The first validity rule a typed line fails, or null."""
+def failure_reason(date, time_ok, lat, lon):
+    """The first validity rule a typed line fails, or null.
+
+    ``time_ok`` says whether the time of day reads; with a readable date that
+    is exactly when the combined date-time exists.  Each input is referenced
+    once, so a filter on the reason stays cheap when pushed to the scan.
+    """
     return (
         F.when(date.isNull(), F.lit(BAD_DATE))
-        .when(datetime.isNull(), F.lit(BAD_TIME))
+        .when(~time_ok, F.lit(BAD_TIME))
         .when(lat.isNull() | lon.isNull(), F.lit(BAD_COORDINATES))
     )
 
@@ -48,24 +53,41 @@ def typed_lines(reports: DataFrame) -> DataFrame:
     typed lazily by the callers that need them (a count that is not a number
     stops the job, so it must only be typed where the load uses it).
     """
-    date = parse_date(F.col("CRASH_DATE"))
-    ts = combine_date_time(date, F.col("CRASH_TIME"))
     lat = finite_number(F.col("LATITUDE"))
     lon = finite_number(F.col("LONGITUDE"))
-    return reports.select(
+    parsed = with_date_and_datetime(
+        reports, "CRASH_DATE", "CRASH_TIME", "_date", "_datetime", "_time_ok"
+    )
+    return parsed.select(
         F.col("SRC_ORDER").alias("src_order"),
         F.col("COLLISION_ID").alias("collision_id"),
-        date.alias("crash_date"),
-        ts.alias("crash_datetime"),
+        F.col("_date").alias("crash_date"),
+        F.col("_datetime").alias("crash_datetime"),
         lat.alias("latitude"),
         lon.alias("longitude"),
-        failure_reason(date, ts, lat, lon).alias("reason"),
+        F.col("_time_ok"),
         F.col("BOROUGH").alias("borough"),
         F.col("ZIP_CODE").alias("zip_code"),
         F.col("ON_STREET_NAME").alias("on_street_name"),
         F.col("OFF_STREET_NAME").alias("off_street_name"),
         F.col("NUMBER_OF_PERSONS_INJURED").alias("injured_text"),
         F.col("NUMBER_OF_PERSONS_KILLED").alias("killed_text"),
+    ).select(
+        "src_order",
+        "collision_id",
+        "crash_date",
+        "crash_datetime",
+        "latitude",
+        "longitude",
+        failure_reason(
+            F.col("crash_date"), F.col("_time_ok"), F.col("latitude"), F.col("longitude")
+        ).alias("reason"),
+        "borough",
+        "zip_code",
+        "on_street_name",
+        "off_street_name",
+        "injured_text",
+        "killed_text",
     )
 
 

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from incident_analytics.functions.dates import parse_date
+from incident_analytics.functions.dates import with_date_and_datetime
 from incident_analytics.functions.numbers import finite_number, whole_count
 from incident_analytics.functions.measures import severity_label
 from incident_analytics.functions.sql_fragments import (
@@ -43,7 +43,6 @@ from incident_analytics.sources.raw_reports import (
     require_columns,
 )
 from incident_analytics.sources.tables import CRASH_REPORTS, WEATHER_DAYS, read_table
-from incident_analytics.functions.dates import combine_date_time as combine_expr
 
 # DuckDB forms of the typed columns of a raw line.
 _D = date_of("crash_date")
@@ -121,11 +120,22 @@ def quarantine_bad_reports(raw: DataFrame) -> DataFrame:
     Computed in one pass over the export: the rules read null-token-cleaned
     values while the output keeps the text as received."""
     norm = require_columns(normalize_headers(raw), REQUIRED_COLUMNS + ("SRC_ORDER",))
-    c = {k: null_if_token(F.col(k)) for k in ("CRASH_DATE", "CRASH_TIME", "LATITUDE", "LONGITUDE")}
-    date = parse_date(c["CRASH_DATE"])
-    ts = combine_expr(date, c["CRASH_TIME"])
-    reason = failure_reason(date, ts, finite_number(c["LATITUDE"]), finite_number(c["LONGITUDE"]))
-    return norm.select(
+    cleaned = norm.withColumns(
+        {
+            "_date_text": null_if_token(F.col("CRASH_DATE")),
+            "_time_text": null_if_token(F.col("CRASH_TIME")),
+        }
+    )
+    parsed = with_date_and_datetime(
+        cleaned, "_date_text", "_time_text", "_date", "_datetime", "_time_ok"
+    )
+    reason = failure_reason(
+        F.col("_date"),
+        F.col("_time_ok"),
+        finite_number(null_if_token(F.col("LATITUDE"))),
+        finite_number(null_if_token(F.col("LONGITUDE"))),
+    )
+    return parsed.select(
         F.col("SRC_ORDER").alias("src_order"),
         F.col("COLLISION_ID").alias("collision_id"),
         F.col("CRASH_DATE").alias("crash_date"),
