@@ -228,6 +228,25 @@ def balanced_weights_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- models --------------------------------------------------------------------------------
 
+# Training rows per partition for the iterative fits.  Every solver iteration
+# is one pass over all partitions, so partitions are sized by rows rather
+# than left at the shuffle width: a small training set runs as one task per
+# iteration, a large one spreads over as many tasks as it needs.
+ROWS_PER_FIT_PARTITION = 1_000_000
+
+
+def _training_set(prepared: PreparedRows) -> tuple[DataFrame, float]:
+    """The persisted training vectors, labels and weights, partitioned for
+    the fits, and their total weight."""
+    train = _train(prepared.rows).select("features", "label", "weight")
+    rows, total_weight = train.agg(F.count(F.lit(1)), F.sum("weight")).collect()[0]
+    wanted = max(1, -(-rows // ROWS_PER_FIT_PARTITION))
+    if wanted < train.rdd.getNumPartitions():
+        # Merges neighbouring partitions without a shuffle.
+        train = train.coalesce(wanted)
+    return train.persist(), total_weight
+
+
 def fit_logistic(prepared: PreparedRows, max_iter: int = 1000, tol: float = 1e-8) -> LogisticRegressionModel:
     """Class-balanced logistic regression with an L2 penalty of strength C = 1.
 
@@ -235,9 +254,8 @@ def fit_logistic(prepared: PreparedRows, max_iter: int = 1000, tol: float = 1e-8
     regParam = 1 / sum w gives the C = 1 objective sum w_i loss_i + |coef|^2 / 2
     (intercept unpenalized).  Features are already standardized, so MLlib's
     own standardization is switched off to keep the penalty on these scales."""
-    train = _train(prepared.rows).select("features", "label", "weight").persist()
+    train, total_weight = _training_set(prepared)
     try:
-        total_weight = train.agg(F.sum("weight")).collect()[0][0]
         lr = LogisticRegression(
             featuresCol="features",
             labelCol="label",
@@ -263,7 +281,7 @@ def fit_forest(
 ) -> RandomForestClassificationModel:
     """Class-balanced random forest: bootstrap samples, Gini splits, about the
     square root of the features tried per split, balanced class weights."""
-    train = _train(prepared.rows).select("features", "label", "weight").persist()
+    train, _ = _training_set(prepared)
     try:
         rf = RandomForestClassifier(
             featuresCol="features",
