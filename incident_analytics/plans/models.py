@@ -428,3 +428,79 @@ def severity_experiment(
 
 def severity_experiment_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return severity_experiment(_accidents(spark, data_dir))
+
+
+# --- threshold curve and forest importances ------------------------------------------
+
+# Probability thresholds of the curve: 0.05 to 0.95 in steps of 0.05.
+CURVE_THRESHOLDS = tuple(round(k / 20, 2) for k in range(1, 20))
+
+
+def _ratio_or_zero(num: str, den: str):
+    return F.when(F.col(den) > 0, F.col(num) / F.col(den)).otherwise(F.lit(0.0))
+
+
+def threshold_curve(scored: DataFrame, thresholds=CURVE_THRESHOLDS) -> DataFrame:
+    """Precision and recall of the serious class when a crash is called
+    serious above each probability threshold (``probability > t``, the rule
+    that gives ``predicted`` at 0.5).
+
+    All thresholds are counted in one aggregation over the scored rows, so
+    each task reduces its rows to two counters per threshold before anything
+    is shuffled.  Precision is 0 where nothing is called serious and recall
+    is 0 where no test crash is serious."""
+    p, actual = F.col("probability"), F.col("severity") == 1
+    counts = []
+    for i, t in enumerate(thresholds):
+        counts += [
+            F.count_if(p > F.lit(t)).alias(f"called_{i}"),
+            F.count_if((p > F.lit(t)) & actual).alias(f"hit_{i}"),
+        ]
+    totals = scored.agg(F.count_if(actual).alias("actual_serious"), *counts)
+    per_threshold = F.explode(
+        F.array(
+            *[
+                F.struct(
+                    F.lit(t).cast("double").alias("threshold"),
+                    F.col(f"called_{i}").alias("predicted_serious"),
+                    F.col(f"hit_{i}").alias("true_positives"),
+                )
+                for i, t in enumerate(thresholds)
+            ]
+        )
+    )
+    rows = totals.select("actual_serious", per_threshold.alias("c")).select(
+        "c.threshold", "c.predicted_serious", "c.true_positives", "actual_serious"
+    )
+    return rows.select(
+        "threshold",
+        "predicted_serious",
+        "true_positives",
+        "actual_serious",
+        _ratio_or_zero("true_positives", "predicted_serious").alias("precision"),
+        _ratio_or_zero("true_positives", "actual_serious").alias("recall"),
+    ).orderBy("threshold")
+
+
+def model_threshold_curve_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    prepared = prepare(model_rows(spark, data_dir))
+    return threshold_curve(score(fit_logistic(prepared), prepared))
+
+
+def feature_importances(
+    model: RandomForestClassificationModel, names: list[str], spark: SparkSession
+) -> DataFrame:
+    """One row per vector position: its feature name and the forest's
+    impurity-based importance (the importances sum to 1), largest first.
+    The vector has one entry per feature, so its size is set by the
+    training categories, not by the number of rows."""
+    values = model.featureImportances.toArray().tolist()
+    rows = [(i, names[i], float(v)) for i, v in enumerate(values)]
+    return spark.createDataFrame(
+        rows, "position INT, feature STRING, importance DOUBLE"
+    ).orderBy(F.desc("importance"), "position")
+
+
+def forest_feature_importance_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    prepared = prepare(model_rows(spark, data_dir))
+    return feature_importances(fit_forest(prepared), prepared.names, spark)

@@ -803,3 +803,170 @@ def audit_stored_constraints(accidents: DataFrame, weather: DataFrame) -> DataFr
 
 def audit_stored_constraints_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_stored_constraints(_accidents(spark, data_dir), _weather(spark, data_dir))
+
+
+# --- per-borough monthly trend ---------------------------------------------------
+
+BOROUGH_MONTH_TREND_SQL = f"""
+WITH m AS (
+  SELECT borough, CAST(year(crash_date) AS INTEGER) AS year,
+         CAST(month(crash_date) AS INTEGER) AS month,
+         count(*) AS total_accidents, {_S} AS serious_accidents
+  FROM crash_records WHERE crash_date IS NOT NULL GROUP BY 1, 2, 3)
+SELECT a.borough, a.year, a.month, a.total_accidents, a.serious_accidents,
+       p.serious_accidents AS prior_month_serious,
+       a.serious_accidents - p.serious_accidents AS change
+FROM m a LEFT JOIN m p
+  ON a.borough IS NOT DISTINCT FROM p.borough
+ AND p.year * 12 + p.month = a.year * 12 + a.month - 1
+"""
+
+
+def borough_month_trend(accidents: DataFrame) -> DataFrame:
+    """All and serious crashes per borough (null is a group) and calendar
+    month, with the serious count of the calendar month before and the change.
+
+    The month before is null when that borough has no stored crash in it.
+    The previous row comes from a window over the aggregated rows, which hold
+    one row per borough and month whatever the data size, and it counts only
+    when it is the calendar month directly before."""
+    monthly = accidents.where(F.col("crash_date").isNotNull()).groupBy(
+        "borough",
+        F.year("crash_date").alias("year"),
+        F.month("crash_date").alias("month"),
+    ).agg(
+        F.count(F.lit(1)).alias("total_accidents"),
+        serious_count().alias("serious_accidents"),
+    )
+    index = F.col("year") * 12 + F.col("month")
+    previous = Window.partitionBy("borough").orderBy(index)
+    prior = F.when(
+        F.lag(index).over(previous) == index - 1, F.lag("serious_accidents").over(previous)
+    )
+    return (
+        monthly.withColumn("prior_month_serious", prior)
+        .withColumn("change", F.col("serious_accidents") - F.col("prior_month_serious"))
+        .orderBy(F.asc_nulls_last("borough"), "year", "month")
+    )
+
+
+def borough_month_trend_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return borough_month_trend(_accidents(spark, data_dir))
+
+
+# --- severity after wet and dry days ------------------------------------------------
+
+WEATHER_LAG_SEVERITY_SQL = f"""
+WITH d AS (
+  SELECT crash_date, count(*) AS crashes, {_S} AS serious
+  FROM crash_records WHERE crash_date IS NOT NULL GROUP BY crash_date),
+w AS (
+  SELECT date, max(precipitation) AS precipitation, true AS stored
+  FROM weather_days WHERE date IS NOT NULL GROUP BY date),
+j AS (
+  SELECT CASE WHEN w.stored IS NULL THEN 'no_prior_day'
+              WHEN w.precipitation IS NULL THEN 'after_unmeasured'
+              WHEN w.precipitation > 0 THEN 'after_wet' ELSE 'after_dry' END AS prior_day,
+         d.crashes, d.serious
+  FROM d LEFT JOIN w ON w.date = CAST(d.crash_date - INTERVAL 1 DAY AS DATE))
+SELECT prior_day, CAST(sum(crashes) AS BIGINT) AS total_accidents,
+       CAST(sum(serious) AS BIGINT) AS serious_accidents,
+       {_pct('sum(serious)', 'sum(crashes)')} AS serious_pct, count(*) AS days
+FROM j GROUP BY prior_day
+"""
+
+AFTER_WET, AFTER_DRY = "after_wet", "after_dry"
+AFTER_UNMEASURED, NO_PRIOR_DAY = "after_unmeasured", "no_prior_day"
+
+
+def weather_lag_severity(accidents: DataFrame, weather: DataFrame) -> DataFrame:
+    """Serious share of crashes by the weather of the calendar day before.
+
+    Each crash day is linked to the stored weather of the previous date:
+    ``after_wet`` when precipitation was above zero, ``after_dry`` when it was
+    zero, ``after_unmeasured`` when it was not measured and ``no_prior_day``
+    when no weather is stored for that date.  A date stored more than once
+    counts as wet when any of its rows is.  Crashes are reduced to one row per
+    day before the join, so the join sides are bounded by the calendar."""
+    per_day = accidents.where(F.col("crash_date").isNotNull()).groupBy("crash_date").agg(
+        F.count(F.lit(1)).alias("crashes"), serious_count().alias("serious")
+    )
+    prior = (
+        weather.where(F.col("date").isNotNull())
+        .groupBy("date")
+        .agg(F.max("precipitation").alias("precipitation"))
+        .select(
+            F.date_add("date", 1).alias("crash_date"),
+            F.when(F.col("precipitation").isNull(), F.lit(AFTER_UNMEASURED))
+            .when(F.col("precipitation") > 0, F.lit(AFTER_WET))
+            .otherwise(F.lit(AFTER_DRY))
+            .alias("prior_day"),
+        )
+    )
+    joined = join_dimension(per_day, prior, "crash_date", "left").withColumn(
+        "prior_day", F.coalesce("prior_day", F.lit(NO_PRIOR_DAY))
+    )
+    g = joined.groupBy("prior_day").agg(
+        F.sum("crashes").cast("bigint").alias("total_accidents"),
+        F.sum("serious").cast("bigint").alias("serious_accidents"),
+        F.count(F.lit(1)).alias("days"),
+    )
+    return g.select(
+        "prior_day",
+        "total_accidents",
+        "serious_accidents",
+        pct_half_up("serious_accidents", "total_accidents").alias("serious_pct"),
+        "days",
+    ).orderBy("prior_day")
+
+
+def weather_lag_severity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return weather_lag_severity(_accidents(spark, data_dir), _weather(spark, data_dir))
+
+
+# --- road classes ------------------------------------------------------------------
+
+INJURY_RATE_BY_ROAD_CLASS_SQL = f"""
+SELECT upper(regexp_extract(street_name, '(\\S+)\\s*$', 1)) AS road_class,
+       count(*) AS total_accidents, {_S} AS serious_accidents,
+       CAST(coalesce(sum(num_injuries), 0) AS BIGINT) AS injured,
+       {_pct(_S, 'count(*)')} AS serious_pct,
+       CAST(coalesce(sum(num_injuries), 0) AS DOUBLE) / count(*) AS injuries_per_crash
+FROM crash_records
+GROUP BY 1 HAVING count(*) >= 50
+ORDER BY serious_pct DESC, road_class
+"""
+
+
+def injury_rate_by_road_class(accidents: DataFrame, min_crashes: int = 50) -> DataFrame:
+    """Injuries and serious share per road class, for classes with at least
+    ``min_crashes`` crashes.
+
+    The road class is the last word of the stored street name, upper-cased
+    (``AVENUE``, ``STREET``, ``EXPRESSWAY``...), so roads of one kind compare
+    across the city whatever their names; a name without words gives the
+    empty class."""
+    road_class = F.upper(F.regexp_extract("street_name", r"(\S+)\s*$", 1))
+    g = accidents.groupBy(road_class.alias("road_class")).agg(
+        F.count(F.lit(1)).alias("total_accidents"),
+        serious_count().alias("serious_accidents"),
+        F.coalesce(F.sum("num_injuries"), F.lit(0)).cast("bigint").alias("injured"),
+    )
+    return (
+        g.where(F.col("total_accidents") >= min_crashes)
+        .select(
+            "road_class",
+            "total_accidents",
+            "serious_accidents",
+            "injured",
+            pct_half_up("serious_accidents", "total_accidents").alias("serious_pct"),
+            (F.col("injured").cast("double") / F.col("total_accidents")).alias(
+                "injuries_per_crash"
+            ),
+        )
+        .orderBy(F.desc("serious_pct"), "road_class")
+    )
+
+
+def injury_rate_by_road_class_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return injury_rate_by_road_class(_accidents(spark, data_dir))

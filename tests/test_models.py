@@ -98,3 +98,59 @@ def test_confusion_keeps_zero_cells(spark):
     rep = {r["label"]: r for r in class_report(confusion_counts(
         spark.createDataFrame(rows, "severity INT, predicted INT"))).collect()}
     assert rep["1"]["precision"] == 0.0 and rep["1"]["f1"] == 0.0
+
+
+def test_threshold_curve_against_brute_force(spark):
+    # Made-up scores: ties exactly at thresholds, the extremes 0 and 1, and
+    # thresholds above every score.
+    rows = [
+        (1, 0.5), (0, 0.5), (1, 0.05), (0, 0.95), (1, 1.0), (0, 0.0),
+        (1, 0.3), (0, 0.30000000000000004), (0, 0.7), (1, 0.1), (0, 0.1),
+    ]
+    scored = spark.createDataFrame(rows, "severity INT, probability DOUBLE")
+    got = [tuple(r) for r in M.threshold_curve(scored).collect()]
+    positives = sum(1 for y, _ in rows if y == 1)
+    expected = []
+    for t in M.CURVE_THRESHOLDS:
+        called = [y for y, p in rows if p > t]
+        hits = sum(called)
+        expected.append(
+            (
+                t,
+                len(called),
+                hits,
+                positives,
+                hits / len(called) if called else 0.0,
+                hits / positives if positives else 0.0,
+            )
+        )
+    assert got == expected
+
+
+def test_threshold_curve_without_serious_rows(spark):
+    scored = spark.createDataFrame([(0, 0.9), (0, 0.2)], "severity INT, probability DOUBLE")
+    got = M.threshold_curve(scored).collect()
+    assert len(got) == len(M.CURVE_THRESHOLDS)
+    assert all(r["recall"] == 0.0 and r["true_positives"] == 0 for r in got)
+    assert got[0]["predicted_serious"] == 2 and got[0]["precision"] == 0.0
+
+
+def test_threshold_curve_at_half_matches_predictions(spark, mid_dir):
+    prepared = M.prepare(M.model_rows(spark, mid_dir))
+    scored = M.score(M.fit_logistic(prepared), prepared).cache()
+    half = M.threshold_curve(scored).where(F.col("threshold") == 0.5).collect()[0]
+    cells = {(r["actual"], r["predicted"]): r["count"] for r in confusion_counts(scored).collect()}
+    assert half["true_positives"] == cells[(1, 1)]
+    assert half["predicted_serious"] == cells[(0, 1)] + cells[(1, 1)]
+    assert half["actual_serious"] == cells[(1, 0)] + cells[(1, 1)]
+
+
+def test_forest_importances_name_every_slot(spark, small_dir):
+    prepared = M.prepare(M.model_rows(spark, small_dir))
+    model = M.fit_forest(prepared, num_trees=10, max_depth=5)
+    got = M.feature_importances(model, prepared.names, spark).collect()
+    assert sorted(r["position"] for r in got) == list(range(len(prepared.names)))
+    assert all(prepared.names[r["position"]] == r["feature"] for r in got)
+    assert abs(sum(r["importance"] for r in got) - 1.0) < 1e-9
+    values = [r["importance"] for r in got]
+    assert values == sorted(values, reverse=True)

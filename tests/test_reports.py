@@ -32,6 +32,9 @@ CASES = [
     (R.severity_by_weather_job, R.SEVERITY_BY_WEATHER_SQL),
     (R.severity_by_precipitation_job, R.SEVERITY_BY_PRECIPITATION_SQL),
     (R.daily_crash_weather_job, R.DAILY_CRASH_WEATHER_SQL),
+    (R.borough_month_trend_job, R.BOROUGH_MONTH_TREND_SQL),
+    (R.weather_lag_severity_job, R.WEATHER_LAG_SEVERITY_SQL),
+    (R.injury_rate_by_road_class_job, R.INJURY_RATE_BY_ROAD_CLASS_SQL),
 ]
 
 
