@@ -278,9 +278,16 @@ def fit_forest(
     num_trees: int = 200,
     max_depth: int = 30,
     seed: int = RANDOM_STATE,
+    node_memory_mb: int = 1024,
 ) -> RandomForestClassificationModel:
     """Class-balanced random forest: bootstrap samples, Gini splits, about the
-    square root of the features tried per split, balanced class weights."""
+    square root of the features tried per split, balanced class weights.
+
+    Trees grow one group of nodes per pass over the data.  Each row keeps the
+    id of its current node in every tree (checkpointed to the shared folder
+    every ten passes), so the trees are not shipped to the tasks on every
+    pass, and ``node_memory_mb`` of split statistics per pass lets each pass
+    grow more nodes.  Neither changes what a tree learns."""
     train, _ = _training_set(prepared)
     try:
         rf = RandomForestClassifier(
@@ -293,6 +300,9 @@ def fit_forest(
             featureSubsetStrategy="sqrt",
             bootstrap=True,
             seed=seed,
+            cacheNodeIds=True,
+            checkpointInterval=10,
+            maxMemoryInMB=node_memory_mb,
         )
         return rf.fit(train)
     finally:
