@@ -514,3 +514,32 @@ def feature_importances(
 def forest_feature_importance_job(spark: SparkSession, data_dir: str) -> DataFrame:
     prepared = prepare(model_rows(spark, data_dir))
     return feature_importances(fit_forest(prepared), prepared.names, spark)
+
+
+def calibration(scored: DataFrame, bins: int = 10) -> DataFrame:
+    """Per equal-width band of predicted probability (band 0 is [0, 1/bins),
+    the last band includes 1): test crashes, their mean predicted
+    probability and the observed serious share.
+
+    Class weights push the balanced model's probabilities above the true
+    serious rate; this table shows by how much.  One grouped aggregation with
+    partial counts before the shuffle, at most ``bins`` groups."""
+    band = F.least(F.floor(F.col("probability") * bins), F.lit(bins - 1)).cast("int")
+    g = scored.groupBy(band.alias("band")).agg(
+        F.count(F.lit(1)).alias("crashes"),
+        F.avg("probability").alias("mean_probability"),
+        F.count_if(F.col("severity") == 1).alias("serious"),
+    )
+    return g.select(
+        "band",
+        (F.col("band") / F.lit(float(bins))).alias("lower"),
+        ((F.col("band") + 1) / F.lit(float(bins))).alias("upper"),
+        "crashes",
+        "mean_probability",
+        (F.col("serious") / F.col("crashes")).alias("observed_serious_share"),
+    ).orderBy("band")
+
+
+def model_calibration_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    prepared = prepare(model_rows(spark, data_dir))
+    return calibration(score(fit_logistic(prepared), prepared))

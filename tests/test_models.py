@@ -154,3 +154,29 @@ def test_forest_importances_name_every_slot(spark, small_dir):
     assert abs(sum(r["importance"] for r in got) - 1.0) < 1e-9
     values = [r["importance"] for r in got]
     assert values == sorted(values, reverse=True)
+
+
+def test_calibration_against_brute_force(spark):
+    # Made-up scores: band edges, the extremes 0 and 1, and an empty band.
+    rows = [(1, 0.0), (0, 0.1), (1, 0.1), (0, 0.19), (1, 0.5), (0, 0.55), (1, 1.0), (0, 0.95)]
+    scored = spark.createDataFrame(rows, "severity INT, probability DOUBLE")
+    got = [tuple(r) for r in M.calibration(scored).collect()]
+    bands = {}
+    for y, p in rows:
+        bands.setdefault(min(int(p * 10), 9), []).append((y, p))
+    expected = []
+    for b in sorted(bands):
+        members = bands[b]
+        expected.append(
+            (
+                b,
+                b / 10.0,
+                (b + 1) / 10.0,
+                len(members),
+                sum(p for _, p in members) / len(members),
+                sum(y for y, _ in members) / len(members),
+            )
+        )
+    assert [g[:4] for g in got] == [e[:4] for e in expected]
+    for g, e in zip(got, expected):
+        assert abs(g[4] - e[4]) < 1e-12 and abs(g[5] - e[5]) < 1e-12
