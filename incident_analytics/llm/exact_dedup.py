@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from incident_analytics.llm.tables import stored, unused_name
+from incident_analytics.llm.tables import only_kept, stored
 from incident_analytics.session import fresh_folder
 
 #: White space that does not count when texts are compared.
@@ -93,18 +93,9 @@ def find_copies(docs: DataFrame, index: DigestIndex) -> DataFrame:
 
 def drop_copies(docs: DataFrame, index: DigestIndex) -> DataFrame:
     """``docs`` with one document of each text, and none whose text the index keeps
-    for another document.
-
-    Rows meet their decision by text and id together, so that the copies of one
-    text are spread over all tasks.  Of rows that repeat both, one stays.
-    """
-    digest, key = unused_name(docs, "digest"), unused_name(docs, "id_text")
-    id_text = F.coalesce(F.col("doc_id").cast("string"), F.lit("null"))
+    for another document.  Of rows that repeat both the id and the text, one stays."""
     kept = find_copies(docs, index).where("kept")
-    kept = kept.select(F.col("text_sha256").alias(digest), id_text.alias(key)).distinct()
-    rows = docs.withColumns({digest: text_digest(F.col("text")), key: id_text})
-    found = rows.join(kept, [digest, key]).dropDuplicates([digest, key])
-    return found.select(*docs.columns)
+    return only_kept(docs, text_digest(F.col("text")), kept.select("doc_id", F.col("text_sha256").alias("digest")))
 
 
 def exact_copies_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from incident_analytics.session import checkpoint_root, fresh_folder
 
@@ -28,3 +29,16 @@ def stored(table: DataFrame, name: str) -> DataFrame:
     folder = fresh_folder(table.sparkSession, name)
     table.write.parquet(folder)
     return table.sparkSession.read.schema(table.schema).parquet(folder)
+
+
+def only_kept(docs: DataFrame, digest: F.Column, kept: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` and ``digest`` are in ``kept`` (doc_id,
+    digest); of rows that repeat both, one.
+
+    The id is part of the join, so the copies of one text are spread over all tasks.
+    """
+    name, key = unused_name(docs, "digest"), unused_name(docs, "id_text")
+    id_text = F.coalesce(F.col("doc_id").cast("string"), F.lit("null"))
+    kept = kept.select(F.col("digest").alias(name), id_text.alias(key)).distinct()
+    rows = docs.withColumns({name: digest, key: id_text}).join(kept, [name, key])
+    return rows.dropDuplicates([name, key]).select(*docs.columns)
