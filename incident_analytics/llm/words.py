@@ -56,6 +56,34 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each span of bytes; equal spans have equal hashes."""
+    padded = np.zeros((len(data) // 8 + 2 + _LONG_WORD // 8) * 8, np.uint8)
+    padded[: len(data)] = data
+    cells = padded.view("<u8")
+    sizes = ends - starts
+    out = mix(sizes.astype(np.uint64) * _STEP)
+    todo = np.arange(len(sizes))
+    for done in range(0, _LONG_WORD, 8):
+        if done:
+            todo = todo[sizes[todo] > done]
+        if not len(todo):
+            break
+        at = starts[todo] + done
+        shift = ((at & 7) << 3).astype(np.uint64)
+        cell = at >> 3
+        value = cells[cell] >> shift
+        # Two shifts, because a shift by all 64 bits has no defined result.
+        value |= (cells[cell + 1] << np.uint64(1)) << (np.uint64(63) - shift)
+        left = np.minimum(sizes[todo] - done, 8).astype(np.uint64)
+        value &= np.uint64(0xFFFFFFFFFFFFFFFF) >> (np.uint64(64) - (left << np.uint64(3)))
+        out[todo] = mix(out[todo] ^ value)
+    for i in np.flatnonzero(sizes > _LONG_WORD):
+        word = data[starts[i] : ends[i]].tobytes()
+        out[i] = xxhash.xxh3_64_intdigest(word)
+    return out
+
+
 class Words:
     """The words of some texts: byte ``starts`` and ``ends``, 64-bit ``hashes``,
     and ``first``, where text ``i`` has the words ``first[i]:first[i + 1]``."""
@@ -72,33 +100,7 @@ class Words:
         kept = inside[cuts[:-1]] if len(data) else np.zeros(0, bool)
         self.starts, self.ends = cuts[:-1][kept], cuts[1:][kept]
         self.first = np.searchsorted(self.starts, offsets)
-        self.hashes = self._hash()
-
-    def _hash(self) -> np.ndarray:
-        padded = np.zeros((len(self.data) // 8 + 2 + _LONG_WORD // 8) * 8, np.uint8)
-        padded[: len(self.data)] = self.data
-        cells = padded.view("<u8")
-        sizes = self.ends - self.starts
-        out = mix(sizes.astype(np.uint64) * _STEP)
-        todo = np.arange(len(sizes))
-        for done in range(0, _LONG_WORD, 8):
-            if done:
-                todo = todo[sizes[todo] > done]
-            if not len(todo):
-                break
-            at = self.starts[todo] + done
-            shift = ((at & 7) << 3).astype(np.uint64)
-            cell = at >> 3
-            value = cells[cell] >> shift
-            # Two shifts, because a shift by all 64 bits has no defined result.
-            value |= (cells[cell + 1] << np.uint64(1)) << (np.uint64(63) - shift)
-            left = np.minimum(sizes[todo] - done, 8).astype(np.uint64)
-            value &= np.uint64(0xFFFFFFFFFFFFFFFF) >> (np.uint64(64) - (left << np.uint64(3)))
-            out[todo] = mix(out[todo] ^ value)
-        for i in np.flatnonzero(sizes > _LONG_WORD):
-            word = self.data[self.starts[i] : self.ends[i]].tobytes()
-            out[i] = xxhash.xxh3_64_intdigest(word)
-        return out
+        self.hashes = hash_spans(self.data, self.starts, self.ends)
 
     @property
     def counts(self) -> np.ndarray:
