@@ -24,13 +24,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from incident_analytics.llm.tables import stored
+from incident_analytics.llm.tables import pack, stored, unpack
 from incident_analytics.llm.words import NOT_SPACE, RangeHash, Words, mix, text_slices
 
 WINDOW = 20
@@ -168,7 +166,7 @@ def _single_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     for batch in batches:
         for i in range(batch.num_rows):
             doc, text, starts, windows = (batch.column(c)[i] for c in range(4))
-            words = Words(pa.array([_unpack(text.as_py())], pa.large_string()), NOT_SPACE)
+            words = Words(pa.array([unpack(text.as_py())], pa.large_string()), NOT_SPACE)
             starts, windows = (x.values.to_numpy().astype(np.int64) for x in (starts, windows))
             within = np.arange(windows.sum()) - np.repeat(np.cumsum(windows) - windows, windows)
             start = np.unique(np.repeat(starts, windows) + within)
@@ -178,16 +176,6 @@ def _single_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             yield _found(content, content, one * doc.as_py(), start, one)
 
 
-@F.arrow_udf(T.BinaryType())
-def _pack(texts: pa.Array) -> pa.Array:
-    compress = zstandard.ZstdCompressor(3).compress
-    return pa.array([compress((t or "").encode()) for t in texts.to_pylist()], pa.binary())
-
-
-def _unpack(packed: bytes) -> str:
-    return zstandard.ZstdDecompressor().decompress(packed).decode()
-
-
 _KEPT = "struct<n_words: long, n_removed: long, text: string>"
 
 
@@ -195,7 +183,7 @@ def _keep_words(packed: pa.Array, starts: pa.Array, windows: pa.Array) -> pa.Arr
     """The words outside the given runs of windows, joined by one blank."""
     out = []
     for text, first, many in zip(packed, starts, windows, strict=True):
-        words = Words(pa.array([_unpack(text.as_py())], pa.large_string()), NOT_SPACE)
+        words = Words(pa.array([unpack(text.as_py())], pa.large_string()), NOT_SPACE)
         size = len(words.hashes)
         change = np.zeros(size + 1, np.int64)
         if first.is_valid:
@@ -243,7 +231,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     new = segments.where("NOT repeated")
     shared = new.groupBy("name").agg(F.count("*").alias("n")).where("n > 1").select("name")
     unclear = _by_doc(new.join(shared, "name"))
-    packed = docs.select("doc_id", doc, _pack("text").alias("packed"))
+    packed = docs.select("doc_id", doc, pack("text").alias("packed"))
     windows = packed.join(unclear, "doc").select("doc", "packed", "starts", "windows")
     windows = _repeated(windows.mapInArrow(_single_windows, _FOUND))
 
