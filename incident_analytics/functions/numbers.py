@@ -13,13 +13,10 @@ _WHOLE = r"^\s*([+-]?\d+)(\.0*)?\s*$"
 
 
 def finite_number(text: Column) -> Column:
-    """``DOUBLE`` of decimal text, null for anything that is not a finite number."""
-    return F.when(text.rlike(_DECIMAL), text.try_cast("double"))
-
-
-def is_number(text: Column) -> Column:
-    """True when ``text`` reads as a finite number; false for null."""
-    return F.coalesce(text.rlike(_DECIMAL), F.lit(False))
+    """``DOUBLE`` of decimal text, null for anything that is not a finite number,
+    numbers too large for a ``DOUBLE`` included."""
+    number = F.when(text.rlike(_DECIMAL), text.try_cast("double"))
+    return F.when(F.abs(number) < float("inf"), number)
 
 
 def whole_count(text: Column, what: str) -> Column:

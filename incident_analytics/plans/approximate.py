@@ -1,7 +1,7 @@
 """Approximate summaries of the accidents table with stated error bounds.
 
 They trade exactness for one pass and bounded memory per task: a
-HyperLogLog++ distinct count, Misra-Gries frequent ZIP codes, and
+HyperLogLog++ distinct count, frequent ZIP codes (``approx_top_k``), and
 Greenwald-Khanna-style percentiles (``percentile_approx``)."""
 
 from __future__ import annotations
@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from incident_analytics.functions.text import strip
-from incident_analytics.operators.sketches import frequent_values
 from incident_analytics.sources.tables import CRASH_RECORDS, read_table
 
 
@@ -50,16 +49,18 @@ def approx_zip_heavy_hitters(
     bounded-memory pass.  ``est_crashes`` never undercounts and overcounts by at
     most ``max_overcount`` of all rows, so every ZIP at or above ``share``
     appears and none below ``share - max_overcount`` does."""
-    k = int(1 / max_overcount)  # total subtracted <= rows / (k + 1) < max_overcount x rows
-    zips = accidents.select("zip_code")
-    n = F.lit(zips.count())
-    candidates = frequent_values(zips, "zip_code", k)
+    # At most 1 / (share - max_overcount) values can reach the bar; null may be one more.
+    most = int(1 / (share - max_overcount)) + 2
+    found = accidents.agg(
+        F.count("*").alias("n"),
+        F.expr(f"approx_top_k(zip_code, {most}, {int(8 / max_overcount)})").alias("top"),
+    ).select("n", F.explode("top").alias("zip"))
     return (
-        candidates.where(F.col("high") >= n * share)
+        found.where(F.col("zip.item").isNotNull() & (F.col("zip.count") >= F.col("n") * share))
         .select(
-            F.col("value").alias("zip_code"),
-            F.col("high").alias("est_crashes"),
-            (F.col("high") / n).alias("est_share"),
+            F.col("zip.item").alias("zip_code"),
+            F.col("zip.count").alias("est_crashes"),
+            (F.col("zip.count") / F.col("n")).alias("est_share"),
         )
         .orderBy(F.desc("est_crashes"), "zip_code")
     )

@@ -27,7 +27,6 @@ from incident_analytics.functions.text import null_if_token
 from incident_analytics.operators.dedup import first_per_key
 from incident_analytics.operators.joins import join_dimension
 from incident_analytics.operators.ordering import with_running_max_before
-from incident_analytics.operators.sampling import exact_sample
 from incident_analytics.operators.validate import (
     failure_reason,
     street_name,
@@ -322,25 +321,6 @@ def first_valid_crashes(
     return first_per_key(valid.drop("collision_id", "reason"), "accident_id")
 
 
-def cap_rows(
-    candidates: DataFrame, max_rows: int | None = 500_000, seed: int = 0, key: str = "accident_id"
-) -> DataFrame:
-    """At most ``max_rows`` candidates, drawn exactly and repeatably when there
-    are more (see ``operators.sampling``)."""
-    if max_rows is None:
-        return candidates
-    return exact_sample(candidates, max_rows, key, seed)
-
-
-def cap_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    firsts = keep_first_report(_raw(spark, data_dir))
-    return cap_rows(firsts, 500_000, 0, key="collision_id").select("collision_id", "src_order")
-
-
-def weather_dates(weather: DataFrame) -> DataFrame:
-    return weather.select("date", "weather_id")
-
-
 LINK_WEATHER_SQL = f"""
 WITH {_TYPED}, {_FIRSTS}
 SELECT f.id AS collision_id, f.crash_date, w.weather_id

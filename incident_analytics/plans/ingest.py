@@ -2,7 +2,7 @@
 
 ``ingest_weather`` turns the feed into one new row per day with ids that
 continue the stored ones; ``ingest_crashes`` validates, deduplicates, labels,
-optionally bounds and samples, and weather-links the crash export.  Both
+optionally bounds by year, and weather-links the crash export.  Both
 append through ``TableStore`` so a batch becomes visible whole or not at all,
 and both refuse a batch that would break the tables' keys.
 """
@@ -26,7 +26,6 @@ from incident_analytics.plans.crash_export import (
     _REASON,
     _SEV,
     _TS,
-    cap_rows,
     first_valid_crashes,
     link_weather,
 )
@@ -148,7 +147,7 @@ def ingest_weather(store: TableStore, feed: DataFrame, batch_id: str) -> LoadRes
     staged, rows = store.append(
         WEATHER, batch, batch_id, check=lambda s: _refuse_on(weather_violations(s, stored), "weather batch")
     )
-    print(f"Inserted {rows} weather rows.")
+    print(f"weather: {rows} new days stored")
     return LoadResult(rows, staged)
 
 
@@ -165,16 +164,12 @@ def prepare_crash_batch(
     weather: DataFrame,
     year_min: int | None = None,
     year_max: int | None = None,
-    max_rows: int | None = None,
-    seed: int = 0,
 ) -> DataFrame:
     """The accidents rows a crash load appends: first valid line per id within
-    the optional year bounds, an optional exact-size sample (taken before the
-    weather link, so fewer rows may remain), then the weather link, which drops
-    crashes on days without weather."""
+    the optional year bounds, then the weather link, which drops crashes on days
+    without weather."""
     firsts = first_valid_crashes(raw, year_min, year_max)
-    sampled = cap_rows(firsts, max_rows, seed) if max_rows is not None else firsts
-    linked = link_weather(sampled, weather)
+    linked = link_weather(firsts, weather)
     shaped = linked.select(
         "accident_id",
         "crash_datetime",
@@ -221,7 +216,7 @@ def batch_violations(batch: DataFrame, stored: DataFrame, weather: DataFrame) ->
     # Only the id column of the stored table is scanned for the key check.
     already = (
         batch.select("accident_id")
-        .join(stored.select("accident_id").distinct(), "accident_id", "left_semi")
+        .join(stored.select("accident_id"), "accident_id", "left_semi")
         .agg(F.count(F.lit(1)).alias("id_already_stored"))
     )
     ids = weather.select("weather_id").where(F.col("weather_id").isNotNull()).distinct()
@@ -256,15 +251,13 @@ def ingest_crashes(
     batch_id: str,
     year_min: int | None = None,
     year_max: int | None = None,
-    max_rows: int | None = None,
-    seed: int = 0,
 ) -> LoadResult:
     """Appends the crash export's kept crashes to the accidents table.
 
     The batch is written once, checked against the stored tables, and
     committed only without violations; the inserted row count is reported."""
     weather = store.read(WEATHER)
-    batch = prepare_crash_batch(raw, weather, year_min, year_max, max_rows, seed)
+    batch = prepare_crash_batch(raw, weather, year_min, year_max)
     stored = store.read(ACCIDENTS)
 
     def check(staged: DataFrame) -> None:
@@ -276,7 +269,7 @@ def ingest_crashes(
             raise ConstraintViolation(f"crash batch refused, nothing appended: {bad}")
 
     staged, rows = store.append(ACCIDENTS, batch, batch_id, check=check)
-    print(f"Inserted {rows} accident rows.")
+    print(f"accidents: {rows} crashes stored")
     return LoadResult(rows, staged)
 
 
@@ -301,24 +294,17 @@ def check_batch_constraints_job(spark: SparkSession, data_dir: str) -> DataFrame
     return batch_violations(batch, store.read(ACCIDENTS), weather)
 
 
-def ingest_all(
-    store: TableStore,
-    feed: DataFrame,
-    raw: DataFrame,
-    batch_id: str,
-    max_rows: int | None = 500_000,
-    seed: int = 0,
-) -> DataFrame:
-    """Weather load, then the crash load capped at ``max_rows`` sampled crashes;
-    returns the stored counts afterwards."""
+def load_everything(store: TableStore, feed: DataFrame, raw: DataFrame, batch_id: str) -> DataFrame:
+    """Weather load, then the load of every valid crash with weather; returns the
+    stored counts afterwards."""
     ingest_weather(store, feed, f"{batch_id}-weather")
-    ingest_crashes(store, raw, f"{batch_id}-crashes", max_rows=max_rows, seed=seed)
+    ingest_crashes(store, raw, f"{batch_id}-crashes")
     return load_audit(store.read(WEATHER), store.read(ACCIDENTS))
 
 
-def ingest_all_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    store = store_over(spark, data_dir, "ingest-all")
-    return ingest_all(
+def load_everything_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = store_over(spark, data_dir, "load-everything")
+    return load_everything(
         store,
         read_table(spark, data_dir, WEATHER_READINGS),
         read_table(spark, data_dir, CRASH_REPORTS),

@@ -105,8 +105,7 @@ def check_training_size(features: DataFrame, minimum_rows: int = MINIMUM_TRAININ
     train = rows >= minimum_rows
     if not train:
         print(
-            f"Not enough rows ({rows}) to train robust models; "
-            f"at least {minimum_rows} are needed. Training is skipped."
+            f"Training skipped: {rows} labelled crashes, {minimum_rows} needed."
         )
     schema = "rows BIGINT, minimum_rows BIGINT, train BOOLEAN"
     return features.sparkSession.createDataFrame([(rows, minimum_rows, train)], schema)
@@ -235,10 +234,14 @@ def balanced_weights_job(spark: SparkSession, data_dir: str) -> DataFrame:
 ROWS_PER_FIT_PARTITION = 1_000_000
 
 
-def _training_set(prepared: PreparedRows) -> tuple[DataFrame, float]:
+def _training_set(prepared: PreparedRows, max_rows: int | None = None) -> tuple[DataFrame, float]:
     """The persisted training vectors, labels and weights, partitioned for
-    the fits, and their total weight."""
-    train = _train(prepared.rows).select("features", "label", "weight")
+    the fits, and their total weight.  ``max_rows`` thins them out to about that many."""
+    train = _train(prepared.rows)
+    if max_rows is not None and (found := train.count()) > max_rows:
+        place = F.pmod(F.xxhash64("accident_id"), F.lit(1 << 30))
+        train = train.where(place < int(max_rows / found * (1 << 30)))
+    train = train.select("features", "label", "weight")
     rows, total_weight = train.agg(F.count(F.lit(1)), F.sum("weight")).collect()[0]
     wanted = max(1, -(-rows // ROWS_PER_FIT_PARTITION))
     if wanted < train.rdd.getNumPartitions():
@@ -279,6 +282,7 @@ def fit_forest(
     max_depth: int = 30,
     seed: int = RANDOM_STATE,
     node_memory_mb: int = 1024,
+    max_training_rows: int = 1_000_000,
 ) -> RandomForestClassificationModel:
     """Class-balanced random forest: bootstrap samples, Gini splits, about the
     square root of the features tried per split, balanced class weights.
@@ -287,8 +291,12 @@ def fit_forest(
     id of its current node in every tree (checkpointed to the shared folder
     every ten passes), so the trees are not shipped to the tasks on every
     pass, and ``node_memory_mb`` of split statistics per pass lets each pass
-    grow more nodes.  Neither changes what a tree learns."""
-    train, _ = _training_set(prepared)
+    grow more nodes.  Neither changes what a tree learns.
+
+    Full-depth trees grow with their training rows, and the driver holds them all.
+    So the forest learns from about ``max_training_rows`` of the training crashes,
+    chosen by a hash of their id; with fewer it learns from all."""
+    train, _ = _training_set(prepared, max_training_rows)
     try:
         rf = RandomForestClassifier(
             featuresCol="features",
@@ -410,7 +418,8 @@ def severity_experiment(
     num_trees: int = 200,
     max_depth: int = 30,
 ) -> DataFrame:
-    """Trains both models on the earliest 80% and reports both on the rest.
+    """Trains both models on the earliest 80% and reports both on the rest; each
+    model's confusion matrix, zero cells included, is printed.
 
     Below ``minimum_rows`` model rows nothing is trained: a message is printed
     and the report is empty."""
@@ -428,6 +437,7 @@ def severity_experiment(
             ("forest", fit_forest(prepared, num_trees=num_trees, max_depth=max_depth)),
         ):
             confusion = confusion_counts(score(model, prepared)).checkpoint(eager=True)
+            print(f"{name}: {[tuple(r) for r in confusion.collect()]}")
             reports.append(
                 class_report(confusion, places=3).select(F.lit(name).alias("model"), "*")
             )

@@ -27,32 +27,31 @@ PRECIP_TYPE_COLUMN = "preciptype"
 UNKNOWN = "Unknown"
 
 
-def _pick(columns: list[str], aliases) -> int | None:
-    for a in aliases:
-        if a in columns:
-            return columns.index(a)
-    return None
+_ALIASES = {
+    "date": DATE_ALIASES,
+    "temp_max": TEMP_MAX_ALIASES,
+    "temp_min": TEMP_MIN_ALIASES,
+    "precipitation": PRECIPITATION_ALIASES,
+    "conditions": (CONDITIONS_COLUMN,),
+    "preciptype": (PRECIP_TYPE_COLUMN,),
+}
 
 
 def resolve_columns(columns: list[str], order_column: str = "src_order") -> dict[str, int | None]:
-    """Position of the source column for each target; a missing date alias falls
-    back to the first data column, with a warning."""
+    """Position of the source column for each target: the earliest alias that the
+    feed has.  Without a date alias, the first data column is read as the date."""
+    place = {name: i for i, name in reversed(list(enumerate(columns)))}
     found = {
-        "date": _pick(columns, DATE_ALIASES),
-        "temp_max": _pick(columns, TEMP_MAX_ALIASES),
-        "temp_min": _pick(columns, TEMP_MIN_ALIASES),
-        "precipitation": _pick(columns, PRECIPITATION_ALIASES),
-        "conditions": _pick(columns, (CONDITIONS_COLUMN,)),
-        "preciptype": _pick(columns, (PRECIP_TYPE_COLUMN,)),
+        target: min(((rank, place[a]) for rank, a in enumerate(names) if a in place), default=(0, None))[1]
+        for target, names in _ALIASES.items()
     }
     if found["date"] is None:
-        first = next(i for i, c in enumerate(columns) if c != order_column)
+        found["date"] = next(i for i, c in enumerate(columns) if c != order_column)
         warnings.warn(
-            f"using first column {columns[first]!r} as date, because none of "
-            f"{list(DATE_ALIASES)} were found",
+            f"The weather feed has no date column that is known by name; dates are read "
+            f"from {columns[found['date']]!r}. Rename the date column to choose another.",
             stacklevel=2,
         )
-        found["date"] = first
     return found
 
 

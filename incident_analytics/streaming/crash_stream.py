@@ -5,8 +5,10 @@ Each micro-batch (``foreachBatch``) is handled as a small batch load:
 
 1. valid lines are typed and reduced to the first line per id within the
    micro-batch (a grouped aggregate, so a hot id is reduced before the shuffle);
-2. ids already kept by earlier micro-batches are removed with an anti-join on
-   the ``crash_firsts`` table (only its id column is read);
+2. ids already kept by earlier micro-batches, or stored in ``accidents`` before,
+   are removed with an anti-join; only the ranges of ids that the micro-batch
+   touches are read, and rows are written in id order so that Parquet can skip
+   the others;
 3. the survivors, with the weather id of their day (null when the day has no
    weather), are appended to ``crash_firsts`` under the micro-batch's id;
 4. from exactly those committed rows, crashes with weather are appended to
@@ -21,7 +23,7 @@ re-send never replaces an id already kept.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,6 +39,9 @@ BOROUGH_DELTAS = "borough_count_deltas"
 ACCIDENTS = "accidents"
 WEATHER = "weather"
 
+ID_RANGE = 100_000
+MAX_RANGES = 100
+
 FIRSTS_SCHEMA = T.StructType(
     [T.StructField("src_order", T.LongType())] + list(ACCIDENTS_SCHEMA.fields)
 )
@@ -63,14 +68,34 @@ def create_stream_tables(store: TableStore) -> None:
     store.create(BOROUGH_DELTAS, BOROUGH_SCHEMA)
 
 
+def _near_ids(lines: DataFrame) -> Column:
+    """Whether ``accident_id`` lies in a range that ``lines`` has ids in.  Ids are cut
+    into ``ID_RANGE`` long ranges; a micro-batch that touches more than
+    ``MAX_RANGES`` reads all ids between its first and last."""
+    ranges = lines.select(F.floor(F.col("accident_id") / ID_RANGE).alias("n")).where("n IS NOT NULL")
+    numbers = sorted(r.n for r in ranges.distinct().limit(MAX_RANGES + 1).collect())
+    column = F.col("accident_id")
+    if len(numbers) > MAX_RANGES:
+        low, high = lines.agg(F.min("accident_id"), F.max("accident_id")).head()
+        return column.between(low, high)
+    near = F.lit(False)
+    for n in numbers:
+        near = near | column.between(n * ID_RANGE, (n + 1) * ID_RANGE - 1)
+    return near
+
+
 def _new_firsts(lines: DataFrame, store: TableStore) -> DataFrame:
     valid = typed_reports(lines).where(F.col("reason").isNull())
     valid = with_casualties(valid).withColumn(
         "accident_id", F.col("collision_id").try_cast("bigint")
     )
     firsts = first_per_key(valid.drop("collision_id", "reason"), "accident_id")
-    seen = store.read(FIRSTS).select("accident_id")
-    fresh = firsts.join(seen, "accident_id", "left_anti")
+    firsts = firsts.checkpoint()
+    near = _near_ids(firsts)
+    for table in (FIRSTS, ACCIDENTS):
+        seen = store.read(table).select("accident_id").where(near)
+        firsts = firsts.join(seen, "accident_id", "left_anti")
+    fresh = firsts.sortWithinPartitions("accident_id")
     days = store.read(WEATHER).select(F.col("date").alias("crash_date"), "weather_id")
     linked = join_dimension(fresh, days, "crash_date", "left")
     return linked.select(

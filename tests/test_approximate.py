@@ -49,15 +49,12 @@ def test_zip_heavy_hitters_bounds(spark, data_dir):
         assert r["est_share"] == pytest.approx(r["est_crashes"] / n)
 
 
-def test_small_summaries_still_bound_counts(spark):
-    from incident_analytics.operators.sketches import frequent_values
-
+def test_a_hot_value_among_many_keeps_its_bounds(spark):
     # Made-up skewed values: one value holds a third of the rows.
-    values = [("hot",)] * 3000 + [(f"v{i % 700}",) for i in range(6000)]
+    values = [("hot",)] * 3000 + [(f"v{i % 700}",) for i in range(6000)] + [(None,)] * 500
     df = spark.createDataFrame(values, "zip_code STRING").repartition(5)
-    got = {r["value"]: r for r in frequent_values(df, "zip_code", 50).collect()}
-    assert got["hot"]["low"] <= 3000 <= got["hot"]["high"]
-    assert got["hot"]["high"] - 3000 <= 9000 / 51
+    (row,) = A.approx_zip_heavy_hitters(df).collect()
+    assert row.zip_code == "hot" and 3000 <= row.est_crashes <= 3000 + 0.005 * 9500
 
 
 def test_crash_time_percentiles_rank_error(spark, data_dir):

@@ -8,10 +8,14 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from incident_analytics.operators.sampling import exact_sample
 from incident_analytics.plans import ingest as I
+from incident_analytics.plans.crash_export import keep_first_report
 from incident_analytics.sources.raw_reports import MissingColumnsError
-from incident_analytics.sources.store import BatchAlreadyLoaded
-from incident_analytics.sources.tables import read_table
+from incident_analytics.sources.store import BatchAlreadyLoaded, TableStore
+from incident_analytics.sources.tables import read_raw_csv, read_table
+from incident_analytics.streaming import crash_stream
+from incident_analytics.session import fresh_folder
 from tests.conftest import assert_same_rows, data_root
 
 CASES = [
@@ -33,8 +37,8 @@ def test_matches_sql_on_odd_rows(spark, job, sql):
     assert_same_rows(job(spark, odd), odd, sql)
 
 
-def test_ingest_all_counts(spark, small_dir):
-    got = I.ingest_all_job(spark, small_dir).collect()[0]
+def test_full_load_keeps_every_crash(spark, small_dir):
+    got = I.load_everything_job(spark, small_dir).collect()[0]
     weather = read_table(spark, small_dir, "weather_days").count()
     stored = read_table(spark, small_dir, "crash_records").count()
     new_days = I.ingest_weather_job(spark, small_dir).count()
@@ -86,22 +90,14 @@ def test_bad_casualty_count_stops_the_load(spark):
         I.prepare_crash_batch(raw, weather).collect()
 
 
-def test_cap_draws_exact_repeatable_sample(spark, mid_dir):
-    from incident_analytics.plans.crash_export import cap_rows, keep_first_report
-
+def test_sample_is_exact_and_repeatable(spark, mid_dir):
     firsts = keep_first_report(read_table(spark, mid_dir, "crash_reports"))
     total = firsts.count()
-    n = total // 3
-    a = cap_rows(firsts, n, 0, key="collision_id")
-    b = cap_rows(firsts, n, 0, key="collision_id")
-    ids_a = {r[0] for r in a.select("collision_id").collect()}
-    ids_b = {r[0] for r in b.select("collision_id").collect()}
-    assert len(ids_a) == n and ids_a == ids_b
-    all_ids = {r[0] for r in firsts.select("collision_id").collect()}
-    assert ids_a <= all_ids
-    other = {r[0] for r in cap_rows(firsts, n, 7, key="collision_id").select("collision_id").collect()}
-    assert other != ids_a
-    assert cap_rows(firsts, total, 0, key="collision_id").count() == total
+    draw = lambda n, seed: {r[0] for r in exact_sample(firsts, n, "collision_id", seed).select("collision_id").collect()}
+    drawn = draw(total // 3, 0)
+    assert len(drawn) == total // 3 and drawn == draw(total // 3, 0)
+    assert drawn <= draw(total, 0) and drawn != draw(total // 3, 7)
+    assert exact_sample(firsts, total, "collision_id", 0).count() == total
 
 
 def test_staged_batch_is_invisible_until_committed(spark, small_dir):
@@ -112,3 +108,65 @@ def test_staged_batch_is_invisible_until_committed(spark, small_dir):
     assert rows == 5 and store.read("accidents").count() == before
     store.commit("accidents", "b1", attempt, rows)
     assert store.read("accidents").count() == before + 5
+
+
+def leave_half_written(spark, folder):
+    """What a writer leaves that stops before its first file is complete."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/stopped/_temporary/0/part-0.json")
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).create(path).close()
+
+
+def test_a_stop_inside_a_commit_loses_and_repeats_nothing(spark, small_dir):
+    feed = read_table(spark, small_dir, "weather_readings")
+    raw = read_table(spark, small_dir, "crash_reports")
+    root = fresh_folder(spark, "stopped")
+    for table in ("weather", "accidents"):
+        leave_half_written(spark, f"{root}/{table}/_meta")
+    store = I.create_tables(spark, root)
+    leave_half_written(spark, f"{root}/weather/_commits/batch=w")
+    leave_half_written(spark, f"{root}/accidents/_commits/batch=c")
+    leave_half_written(spark, f"{root}/accidents/_commits/batch=stream-0")
+    I.ingest_weather(store, feed, "w")
+    loaded = I.ingest_crashes(store, raw, "c").rows
+    again = TableStore(spark, root)
+    assert loaded == again.read("accidents").count() > 0
+    with pytest.raises(BatchAlreadyLoaded):
+        I.ingest_crashes(again, raw, "c")
+
+    # The stream brings the same lines: each id is stored once.
+    crash_stream.create_stream_tables(store)
+    crash_stream.process_micro_batch(store, raw, 0)
+    ids = store.read("accidents").select("accident_id")
+    assert ids.count() == ids.distinct().count() == loaded
+
+
+# Made-up export lines: quoted commas, leading zeros, a line sent twice, a number too large.
+CSV = '''COLLISION_ID,CRASH DATE,CRASH TIME,BOROUGH,ZIP CODE,LATITUDE,LONGITUDE,ON STREET NAME,OFF STREET NAME,NUMBER OF PERSONS INJURED,NUMBER OF PERSONS KILLED
+1,01/05/2019,9:00,QUEENS,00123,40.5,-73.5,"MAIN ST, EAST ""OLD""",,3,0
+1,01/05/2019,9:00,QUEENS,00123,40.5,-73.5,LATER ST,,0,0
+2,01/05/2019,10:00,,,1e999,-73.5,,,0,0
+3,01/05/2019,11:00,,,4.05e1,-73.5,,"7 SIDE ST",0,1
+'''
+
+
+def test_csv_export_loads_by_batch_and_stream(spark, tmp_path):
+    (tmp_path / "crashes.csv").write_text(CSV)
+    raw = read_raw_csv(spark, str(tmp_path / "crashes.csv"))
+    assert dict(raw.dtypes)["src_order"] == "bigint"
+    assert [r.COLLISION_ID for r in raw.orderBy("src_order").collect()] == ["1", "1", "2", "3"]
+    feed = spark.createDataFrame([(1, "2019-01-05", "1e999")], "src_order long, datetime string, tmax string")
+    want = [
+        (1, "00123", 'MAIN ST, EAST "OLD"', 1),
+        (3, None, "7 SIDE ST", 1),
+    ]
+    for load in (
+        lambda store: I.ingest_crashes(store, raw, "c"),
+        lambda store: crash_stream.process_micro_batch(store, raw, 0),
+    ):
+        store = I.create_tables(spark, fresh_folder(spark, "csv"))
+        crash_stream.create_stream_tables(store)
+        I.ingest_weather(store, feed, "w")
+        assert store.read("weather").head().temp_max is None
+        load(store)
+        rows = store.read("accidents").orderBy("accident_id")
+        assert [tuple(r) for r in rows.select("accident_id", "zip_code", "street_name", "severity").collect()] == want
