@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from incident_analytics.llm.byte_bpe import read_ranks, vocabulary_folder, with_tokens
+from incident_analytics.llm.byte_bpe import coder, read_ranks, vocabulary_folder
 from incident_analytics.llm.decontaminate import drop_contaminated
 from incident_analytics.llm.exact_dedup import DigestIndex, drop_copies
 from incident_analytics.llm.near_dedup import drop_near_copies
@@ -46,9 +46,11 @@ def remove_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of each document, and whether they decode to its exact text."""
     ranks = read_ranks(os.path.join(vocabulary_folder(), "byte_bpe_multi_50k.tiktoken"))
-    tokens = with_tokens(docs.select("doc_id", "source", "lang", "text"), ranks, "tokens", "decoded")
-    exact = F.col("decoded") == F.encode(F.coalesce("text", F.lit("")), "utf-8")
-    return tokens.select("doc_id", "source", "lang", "tokens", exact.alias("decodes_to_text"))
+    coded = docs.select("doc_id", "source", "lang", "text", coder(spark, ranks)("text").alias("code"))
+    exact = F.col("code.bytes") == F.encode(F.coalesce("text", F.lit("")), "utf-8")
+    return coded.select(
+        "doc_id", "source", "lang", F.col("code.ids").alias("tokens"), exact.alias("decodes_to_text")
+    )
 
 
 STAGES = [

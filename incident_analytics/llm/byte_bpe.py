@@ -19,7 +19,6 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from incident_analytics.llm.words import hash_spans, text_bytes, text_slices
 
@@ -154,50 +153,44 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-def encoder(spark: SparkSession, ranks: dict[bytes, int]):
-    """A column function from texts to ids; null counts as empty and gives no ids."""
+def _encode(words: WordEncoder, texts: pa.Array) -> pa.Array:
+    sizes, ids = [np.zeros(1, np.int64)], [np.zeros(0, np.int32)]
+    for part in text_slices(texts):
+        found, ends = words.encode(part)
+        ids.append(found)
+        sizes.append(np.diff(ends))
+    ends = np.cumsum(np.concatenate(sizes)).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))
+
+
+def decode(ids: pa.Array, pieces: list[bytes]) -> pa.Array:
+    """The bytes that each list of ids stands for; ``pieces`` has those of every id."""
+    out = []
+    for row in ids:
+        known = row.values.to_numpy(zero_copy_only=False)
+        out.append(b"".join(map(pieces.__getitem__, known.tolist())))
+    return pa.array(out, pa.binary())
+
+
+def coder(spark: SparkSession, ranks: dict[bytes, int]):
+    """A column function from texts to their token ``ids`` and the ``bytes`` that these
+    decode to.  Null counts as empty and gives no ids."""
     shared = spark.sparkContext.broadcast(ranks)
 
-    @F.arrow_udf(T.ArrayType(T.IntegerType()))
-    def encode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    @F.arrow_udf("struct<ids: array<int>, bytes: binary>")
+    def code(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         merges = tiktoken.Encoding(
             "ranks", pat_str=PATTERN, mergeable_ranks=shared.value, special_tokens={}
         )
         words = WordEncoder(lambda new: [merges.encode_ordinary(w.decode()) for w in new])
+        pieces = [b""] * (max(shared.value.values()) + 1)
+        for piece, rank in shared.value.items():
+            pieces[rank] = piece
         for texts in columns:
-            parts = [words.encode(part) for part in text_slices(texts)]
-            parts.append((np.zeros(0, np.int32), np.zeros(1, np.int64)))
-            sizes = np.concatenate([np.diff(ends) for _, ends in parts])
-            ends = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
-            ids = np.concatenate([ids for ids, _ in parts])
-            yield pa.ListArray.from_arrays(pa.array(ends), pa.array(ids))
-
-    return encode
-
-
-def decoder(spark: SparkSession, ranks: dict[bytes, int]):
-    """A column function from ids to the bytes they stand for; null gives null, and
-    ids that the vocabulary lacks stand for nothing."""
-    pieces = [b""] * (max(ranks.values(), default=-1) + 2)
-    for piece, rank in ranks.items():
-        pieces[rank] = piece
-    shared = spark.sparkContext.broadcast(pieces)
-
-    @F.arrow_udf(T.BinaryType())
-    def decode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        pieces = shared.value
-        for column in columns:
-            out = []
-            for ids in column:
-                if ids.is_valid:
-                    known = ids.values.to_numpy(zero_copy_only=False)
-                    known = known[(known >= 0) & (known < len(pieces))].astype(np.int64)
-                    out.append(b"".join(map(pieces.__getitem__, known.tolist())))
-                else:
-                    out.append(None)
-            yield pa.array(out, pa.binary())
-
-    return decode
+            ids = _encode(words, texts)
+            yield pa.StructArray.from_arrays([ids, decode(ids, pieces)], ["ids", "bytes"])
+
+    return code
 
 
 def vocabulary_folder() -> str:
@@ -205,21 +198,14 @@ def vocabulary_folder() -> str:
     return os.environ["TOKENIZER_DIR"]
 
 
-def with_tokens(docs: DataFrame, ranks: dict[bytes, int], ids: str, decoded: str) -> DataFrame:
-    """``docs`` with its texts' token ids and, from these, the decoded bytes."""
-    spark = docs.sparkSession
-    return docs.withColumn(ids, encoder(spark, ranks)("text")).withColumn(
-        decoded, decoder(spark, ranks)(ids)
-    )
-
-
 def byte_bpe_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of tokens and digests of its ids and decoded bytes."""
-    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     ranks = read_ranks(os.path.join(vocabulary_folder(), "byte_bpe_multi_50k.tiktoken"))
-    return with_tokens(docs, ranks, "ids", "decoded").select(
+    tokens = docs.select("doc_id", coder(spark, ranks)("text").alias("code"))
+    return tokens.select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.size("code.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("code.ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("code.bytes", 256).alias("decoded_sha256"),
     )

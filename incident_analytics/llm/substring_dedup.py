@@ -33,6 +33,8 @@ from incident_analytics.llm.words import NOT_SPACE, RangeHash, Words, mix, text_
 
 WINDOW = 20
 ROUNDS = 3
+#: Text whose segments are compared within a task before any are moved.
+SLICE_BYTES = 2 << 20
 
 _C = np.uint64(0x9E3779B97F4A7C15)
 
@@ -152,7 +154,7 @@ def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Segments of rows (doc, text)."""
     for batch in batches:
         done, docs = 0, batch.column(0).to_numpy()
-        for texts in text_slices(batch.column(1)):
+        for texts in text_slices(batch.column(1), SLICE_BYTES):
             words = Words(texts, NOT_SPACE)
             s = Segments(words)
             begin = s.start - words.first[s.text]

@@ -17,7 +17,7 @@ import pyarrow as pa
 import xxhash
 
 #: Text bytes handled at once; a single longer text is handled whole.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
 
 _LONG_WORD = 64
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -150,12 +150,15 @@ def over_text_slices(
         yield pa.concat_arrays(done) if done else each(texts)
 
 
-def text_slices(texts: pa.Array) -> Iterator[pa.Array]:
-    """The column in slices of about ``SLICE_BYTES`` of text, one text at least."""
+def text_slices(texts: pa.Array, size: int | None = None) -> Iterator[pa.Array]:
+    """The column in slices of about ``size`` bytes of text (``SLICE_BYTES`` unless
+    given), one text at least.  Unused memory goes back to the system at the end."""
+    size = size or SLICE_BYTES
     _, offsets = text_bytes(texts)
     start = 0
     while start < len(texts):
-        end = int(np.searchsorted(offsets, offsets[start] + SLICE_BYTES, "right")) - 1
+        end = int(np.searchsorted(offsets, offsets[start] + size, "right")) - 1
         end = min(max(end, start + 1), len(texts))
         yield texts.slice(start, end - start)
         start = end
+    pa.default_memory_pool().release_unused()

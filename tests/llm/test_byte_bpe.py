@@ -10,10 +10,10 @@ from hypothesis import strategies as st
 from incident_analytics.llm.byte_bpe import (
     PATTERN,
     byte_bpe_job,
+    coder,
     read_ranks,
     split_words,
     vocabulary_folder,
-    with_tokens,
 )
 from incident_analytics.llm.words import text_bytes
 
@@ -50,12 +50,13 @@ def test_ids_and_bytes_match_tiktoken(spark):
     ranks = read_ranks(os.path.join(vocabulary_folder(), "byte_bpe_multi_50k.tiktoken"))
     plain = tiktoken.Encoding("t", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
     docs = spark.createDataFrame(list(enumerate(ODD)), "doc_id long, text string")
-    rows = with_tokens(docs.coalesce(1), ranks, "ids", "bytes").collect()
+    docs = docs.withColumn("code", coder(spark, ranks)("text"))
+    rows = docs.coalesce(1).select("text", "code.*").collect()
     assert len(rows) == len(ODD)
     for r in rows:
         assert r.ids == plain.encode_ordinary(r.text or "")
         assert bytes(r.bytes).decode() == (r.text or "")
-    assert with_tokens(docs.limit(0), ranks, "ids", "bytes").count() == 0
+    assert docs.limit(0).select("code.*").count() == 0
 
 
 def test_stored_documents_round_trip(spark, small_dir):
