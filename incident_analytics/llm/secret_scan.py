@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from incident_analytics.llm.tables import stored
 from incident_analytics.llm.words import text_bytes, text_slices
 
-CANDIDATE = re.compile(rb"(?<![A-Za-z0-9+/_.=-])(?=[A-Za-z+/_.-]*[0-9])[A-Za-z0-9+/_.-]{12,}={0,2}")
+CANDIDATE = re.compile(rb"(?<![A-Za-z0-9+/_.-])(?=[A-Za-z+/_.-]*[0-9])[A-Za-z0-9+/_.-]{12,}={0,2}")
 #: Bound on the labelled findings that the forest is fitted to.
 MAX_TRAINING_ROWS = 20_000
 TREES = 40

@@ -29,6 +29,12 @@ def test_finds_all_candidates_and_their_places(spark):
     assert find_candidates(docs.limit(0)).count() == 0
 
 
+def test_a_value_right_after_its_name_is_a_candidate(spark):
+    docs = spark.createDataFrame([(1, "so password=d1077b7473d1 it is", "a")], "doc_id long, text string, path string")
+    (row,) = find_candidates(docs).collect()
+    assert (row.candidate, row.before, row.start) == ("d1077b7473d1", "password", 12)
+
+
 def test_tells_secrets_from_other_candidates(spark):
     found = find_candidates(documents(spark))
     labels = found.where("doc_id < 120").select("doc_id", "start", (F.col("doc_id") % 2 == 0).alias("secret"))
