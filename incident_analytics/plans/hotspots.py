@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -10,7 +12,7 @@ from pyspark.sql import functions as F
 
 from incident_analytics.plans import models, reports
 from incident_analytics.session import fresh_folder
-from incident_analytics.sources.tables import ACCIDENTS_SCHEMA, CRASH_RECORDS, read_table
+from incident_analytics.sources.tables import ACCIDENTS_SCHEMA, CRASH_RECORDS, conform, read_table
 
 
 def _accidents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,38 +60,50 @@ def kmeans_serious_hotspots_job(spark: SparkSession, data_dir: str) -> DataFrame
     return kmeans_serious_hotspots(_accidents(spark, data_dir))
 
 
-CLUSTER_COLUMNS = ("crash_year", "borough", "crash_date", "crash_datetime")
+# Cells of a hundredth of a degree, about a kilometre, keep neighbouring crashes together.
+CELLS_PER_DEGREE = 100
 
 
-def write_clustered(
-    accidents: DataFrame,
-    path: str,
-    cluster_by: tuple[str, ...] = CLUSTER_COLUMNS,
-    num_partitions: int | None = None,
-) -> DataFrame:
-    """Writes the accidents table laid out for data skipping and reads it back.
+def write_clustered(accidents: DataFrame, path: str, num_partitions: int | None = None) -> DataFrame:
+    """Writes the accidents table laid out for data skipping and reads it back,
+    with the added column ``crash_year``.
 
-    Rows are partitioned on disk by crash year (so year and date-range
-    filters prune whole folders), range-partitioned across tasks and sorted
-    within files by ``cluster_by`` (so Parquet min/max statistics let borough,
-    date and time filters skip row groups).  This replaces secondary indexes,
-    which Parquet does not have."""
-    n = num_partitions or int(accidents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    laid_out = (
-        accidents.withColumn("crash_year", F.year("crash_date"))
-        .repartitionByRange(n, *cluster_by)
-        .sortWithinPartitions(*cluster_by)
+    Crash year and severity are folders, so filters on them read no other
+    folder (``crashes_between`` filters by date and year together).  Within
+    these, rows are ordered by borough, month, location cell and time, so that
+    Parquet's min/max statistics let filters on borough and date or on
+    coordinates skip row groups.  This replaces secondary indexes, which
+    Parquet does not have."""
+    spark = accidents.sparkSession
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order = [
+        F.col("crash_year"),
+        F.col("severity"),
+        F.col("borough"),
+        F.month("crash_date"),
+        F.floor(F.col("latitude") * CELLS_PER_DEGREE),
+        F.floor(F.col("longitude") * CELLS_PER_DEGREE),
+        F.col("crash_datetime"),
+    ]
+    rows = conform(accidents, ACCIDENTS_SCHEMA).withColumn("crash_year", F.year("crash_date"))
+    laid_out = rows.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    laid_out.write.mode("errorifexists").partitionBy("crash_year", "severity").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path).select(rows.columns)
+
+
+def crashes_between(clustered: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """The crashes of a clustered table from ``first`` to ``last``, both included;
+    only the folders of these years are read."""
+    return clustered.where(
+        F.col("crash_year").between(first.year, last.year) & F.col("crash_date").between(first, last)
     )
-    laid_out.write.mode("errorifexists").partitionBy("crash_year").parquet(path)
-    back = accidents.sparkSession.read.parquet(path)
-    return back.select([F.col(f.name).cast(f.dataType) for f in ACCIDENTS_SCHEMA.fields])
 
 
 def write_clustered_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_clustered(_accidents(spark, data_dir), fresh_folder(spark, "accidents-clustered"))
 
 
-WRITE_CLUSTERED_SQL = "SELECT * FROM crash_records"
+WRITE_CLUSTERED_SQL = "SELECT *, CAST(year(crash_date) AS INTEGER) AS crash_year FROM crash_records"
 
 HOTSPOT_REPORTS = {
     "borough_hour_hotspots": reports.borough_hour_hotspots,
@@ -101,20 +115,14 @@ HOTSPOT_REPORTS = {
 
 
 def hotspot_reports(accidents: DataFrame, out_dir: str) -> DataFrame:
-    """Runs the five hotspot reports over one cached projection of the
-    accidents table, writes each result set below ``out_dir``, and lists them
-    with their row counts."""
-    used = accidents.select(
-        "crash_datetime", "crash_date", "borough", "zip_code", "severity"
-    ).persist()
-    try:
-        rows = []
-        for name, report in HOTSPOT_REPORTS.items():
-            path = f"{out_dir}/{name}"
-            report(used).coalesce(1).write.mode("errorifexists").parquet(path)
-            rows.append((name, path))
-    finally:
-        used.unpersist()
+    """Runs the five hotspot reports over the accidents table, each reading only
+    the columns it needs, writes each result set below ``out_dir``, and lists
+    them with their row counts."""
+    rows = []
+    for name, report in HOTSPOT_REPORTS.items():
+        path = f"{out_dir}/{name}"
+        report(accidents).write.mode("errorifexists").parquet(path)
+        rows.append((name, path))
     spark = accidents.sparkSession
     listed = None
     for name, path in rows:

@@ -757,48 +757,32 @@ UNION ALL SELECT 'weather_date_repeated', count(date) - count(DISTINCT date) FRO
 """
 
 
-def _repeats(df: DataFrame, key: str) -> DataFrame:
-    """Rows beyond the first per non-null key (one grouped aggregate)."""
-    return (
-        df.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("bigint").alias("v"))
-    )
+def _key_violations(df: DataFrame, key: str, name: str, not_null: dict[str, str] | None = None) -> DataFrame:
+    """Null keys, rows beyond the first per key, and nulls in the columns of
+    ``not_null`` (rule to column), from one scan and one grouped aggregate."""
+    nulls = {rule: F.count_if(F.col(c).isNull()).alias(rule) for rule, c in (not_null or {}).items()}
+    per_key = df.groupBy(F.col(key).alias("_key")).agg(F.count(F.lit(1)).alias("_n"), *nulls.values())
+    known = F.col("_key").isNotNull()
+    counts = {
+        f"{name}_null": F.when(~known, F.col("_n")),
+        f"{name}_repeated": F.when(known, F.col("_n") - 1),
+        **{rule: F.col(rule) for rule in nulls},
+    }
+    totals = per_key.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(rule) for rule, c in counts.items()])
+    return totals.unpivot([], list(counts), "rule", "violations")
 
 
 def audit_stored_constraints(accidents: DataFrame, weather: DataFrame) -> DataFrame:
     """Violations per key, uniqueness, not-null and reference rule of the
     stored tables, one row per rule (0 included)."""
-    a = accidents.agg(
-        F.count_if(F.col("accident_id").isNull()).alias("accidents_id_null"),
-        F.count_if(F.col("crash_datetime").isNull()).alias("accidents_datetime_null"),
-        F.count_if(F.col("crash_date").isNull()).alias("accidents_date_null"),
-    )
-    w = weather.agg(
-        F.count_if(F.col("weather_id").isNull()).alias("weather_id_null"),
-        F.count_if(F.col("date").isNull()).alias("weather_date_null"),
-    )
-    orphans = find_orphans(accidents, weather).agg(F.count(F.lit(1)).alias("v"))
-
-    def rule(name: str, df: DataFrame, col: str = "v") -> DataFrame:
-        return df.select(F.lit(name).alias("rule"), F.col(col).cast("bigint").alias("violations"))
-
-    parts = [
-        rule("accidents_id_null", a, "accidents_id_null"),
-        rule("accidents_id_repeated", _repeats(accidents, "accident_id")),
-        rule("accidents_datetime_null", a, "accidents_datetime_null"),
-        rule("accidents_date_null", a, "accidents_date_null"),
-        rule("accidents_weather_orphan", orphans),
-        rule("weather_id_null", w, "weather_id_null"),
-        rule("weather_id_repeated", _repeats(weather, "weather_id")),
-        rule("weather_date_null", w, "weather_date_null"),
-        rule("weather_date_repeated", _repeats(weather, "date")),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    times = {"accidents_datetime_null": "crash_datetime", "accidents_date_null": "crash_date"}
+    orphans = find_orphans(accidents, weather).agg(F.count(F.lit(1)).alias("violations"))
+    return (
+        _key_violations(accidents, "accident_id", "accidents_id", times)
+        .unionByName(orphans.select(F.lit("accidents_weather_orphan").alias("rule"), "violations"))
+        .unionByName(_key_violations(weather, "weather_id", "weather_id"))
+        .unionByName(_key_violations(weather, "date", "weather_date"))
+    )
 
 
 def audit_stored_constraints_job(spark: SparkSession, data_dir: str) -> DataFrame:

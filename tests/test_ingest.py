@@ -13,7 +13,7 @@ from incident_analytics.plans import ingest as I
 from incident_analytics.plans.crash_export import keep_first_report
 from incident_analytics.sources.raw_reports import MissingColumnsError
 from incident_analytics.sources.store import BatchAlreadyLoaded, TableStore
-from incident_analytics.sources.tables import read_raw_csv, read_table
+from incident_analytics.sources.tables import ACCIDENTS_SCHEMA, WEATHER_SCHEMA, read_raw_csv, read_table
 from incident_analytics.streaming import crash_stream
 from incident_analytics.session import fresh_folder
 from tests.conftest import assert_same_rows, data_root
@@ -110,6 +110,17 @@ def test_staged_batch_is_invisible_until_committed(spark, small_dir):
     assert store.read("accidents").count() == before + 5
 
 
+def test_new_tables_are_empty_and_existing_ones_stay(spark, small_dir):
+    root = fresh_folder(spark, "created")
+    store = I.create_tables(spark, root)
+    assert store.read("accidents").dtypes == [(f.name, f.dataType.simpleString()) for f in ACCIDENTS_SCHEMA]
+    assert store.read("weather").dtypes == [(f.name, f.dataType.simpleString()) for f in WEATHER_SCHEMA]
+    assert store.read("accidents").isEmpty() and store.read("weather").isEmpty()
+    I.ingest_weather(store, read_table(spark, small_dir, "weather_readings"), "w")
+    days = store.read("weather").count()
+    assert I.create_tables(spark, root).read("weather").count() == days > 0
+
+
 def leave_half_written(spark, folder):
     """What a writer leaves that stops before its first file is complete."""
     path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/stopped/_temporary/0/part-0.json")

@@ -9,8 +9,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from incident_analytics.operators.features import NUMERIC_FEATURES
 from incident_analytics.operators.metrics import class_report, confusion_counts
 from incident_analytics.plans import models as M
+from incident_analytics.sources.tables import read_table
 from tests.conftest import assert_same_rows, data_root
 
 CASES = [
@@ -49,6 +51,57 @@ def test_training_rows_precede_test_rows(spark, mid_dir):
     assert got["train"]["n"] == int(0.8 * n)
 
 
+def test_vectors_against_brute_force(spark, small_dir):
+    rows = M.model_rows(spark, small_dir).collect()
+    train = [r for r in rows if r["split"] == "train"]
+    stats = {c: (np.mean([r[c] for r in train]), np.std([r[c] for r in train]) or 1) for c in NUMERIC_FEATURES}
+    seen = {c: sorted({r[c] for r in train}) for c in ("borough", "zip_code")}
+    got = {r["accident_id"]: r for r in M.assemble_features_job(spark, small_dir).collect()}
+    assert len(got) == len(rows)
+    for r in rows:
+        numbers = [(r[c] - m) / s for c, (m, s) in stats.items()]
+        flags = [float(r[c] == value) for c, values in seen.items() for value in values]
+        assert got[r["accident_id"]]["features"] == pytest.approx(numbers + flags)
+        assert got[r["accident_id"]]["severity"] == r["severity"]
+
+
+def test_comparison_of_known_predictions(spark):
+    schema = "severity INT, predicted INT"
+    # 1 of 3 serious calls right, 1 of 2 serious crashes found; and a model that calls none serious.
+    some = spark.createDataFrame([(1, 1), (0, 1), (0, 1), (1, 0), (0, 0)], schema)
+    none = spark.createDataFrame([(1, 0), (0, 0)], schema)
+    got = [tuple(r) for r in M.compare_models(some, none).collect()]
+    assert got == [("logistic", 0.333, 0.5), ("forest", 0.0, 0.0)]
+
+
+def test_forest_scores_every_test_row(spark, small_dir):
+    prepared = M.prepare(M.model_rows(spark, small_dir))
+    forest = M.fit_forest(prepared, num_trees=5, max_depth=4, max_training_rows=500)
+    scored = M.score(forest, prepared).collect()
+    test = prepared.rows.where("split = 'test'").select("accident_id").collect()
+    assert sorted(r["accident_id"] for r in scored) == sorted(r["accident_id"] for r in test)
+    assert all(0 <= r["probability"] <= 1 and r["predicted"] == (r["probability"] > 0.5) for r in scored)
+
+
+def test_experiment_reports_both_models(spark, small_dir, capsys):
+    crashes = read_table(spark, small_dir, "crash_records")
+    got = M.severity_experiment(crashes, minimum_rows=10, num_trees=5, max_depth=4).collect()
+    printed = capsys.readouterr().out
+    assert "logistic: [(0, 0, " in printed and "forest: [(0, 0, " in printed
+    test = [r["severity"] for r in M.model_rows(spark, small_dir).where("split = 'test'").collect()]
+    support = {"0": test.count(0), "1": test.count(1)}
+    labels = ["0", "1", "macro avg", "weighted avg", "accuracy"]
+    expected = {(m, label): support.get(label, len(test)) for m in ("logistic", "forest") for label in labels}
+    assert {(r["model"], r["label"]): r["support"] for r in got} == expected
+    assert len(got) == len(expected)
+
+
+def test_experiment_is_skipped_below_the_minimum(spark, small_dir, capsys):
+    crashes = read_table(spark, small_dir, "crash_records").limit(50)
+    assert M.severity_experiment(crashes).count() == 0
+    assert "Training skipped" in capsys.readouterr().out
+
+
 def test_logistic_fit_is_optimal(spark, mid_dir):
     """The gradient of sum w_i loss_i + |w|^2 / 2 vanishes at the fitted point."""
     prepared = M.prepare(M.model_rows(spark, mid_dir))
