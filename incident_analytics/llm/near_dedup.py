@@ -10,7 +10,12 @@ one that shares most buckets with others, becomes the leader, and each other mem
 is verified against the leaders of its buckets by exact weighted Jaccard similarity.
 Bands of three samples find pairs of similarity 0.8 with a probability of 0.999.  Bands
 of six split large buckets that only share boilerplate, so that families inside them
-get leaders of their own.  Classes are the connected components of verified links.
+get leaders of their own.
+
+Two members can be alike although no leader links them.  So the members of every bucket
+that still holds several components are searched again, by prefix filtering: texts of
+similarity 0.8 share one of their rarest shingles, and what follows it in both must be
+long enough.  Classes are the connected components of all verified links.
 """
 
 from __future__ import annotations
@@ -25,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from incident_analytics.llm.tables import only_kept, stored
-from incident_analytics.llm.words import ALPHANUMERIC, RangeHash, Words, mix, text_slices
+from incident_analytics.llm.words import ALPHANUMERIC, RangeHash, Words, mix, over_text_slices, text_slices
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
@@ -38,6 +43,8 @@ _POOL_BITS = 16
 #: Texts added to the count when the share of texts with a shingle is judged, so
 #: that in a small table no shingle counts as boilerplate.
 _SMOOTHING = 1000
+#: Allowance for rounding where similarities are compared.
+_ROUNDING = 1e-9
 
 
 class Shingles:
@@ -71,14 +78,12 @@ class Shingles:
         return (self.hashes >> np.uint64(_HASH_BITS - _SLOT_BITS)).astype(np.int64)
 
 
-def inverse_frequencies(docs: DataFrame) -> np.ndarray:
-    """The IDF weight of each of ``2**18`` slots that shingles are hashed to.
+def frequencies(docs: DataFrame) -> tuple[np.ndarray, int]:
+    """How many texts have each of the ``2**18`` slots that shingles are hashed to, and
+    the number of texts.
 
-    A shingle in up to half of the texts weighs 1.  Beyond that its weight falls
-    with log2(texts / texts with it), to 0 for a shingle that all texts share.  The
-    cap keeps large families of near copies together, whose own shingles are frequent
-    but whose few differences are not.  Each task reports the slots that over 2% of
-    its texts have, so shares are exact to 2%, at any size of the table.
+    Each task reports the slots that over 0.5% of its texts have, so shares are exact to
+    0.5%, at any size of the table.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,18 +92,28 @@ def inverse_frequencies(docs: DataFrame) -> np.ndarray:
             for texts in text_slices(batch.column(0)):
                 seen += np.bincount(Shingles(texts).slots, minlength=len(seen))
                 total += len(texts)
-        often = np.flatnonzero(seen > 0.02 * total)
+        often = np.flatnonzero(seen > 0.005 * total)
         slots, counts = np.append(often, -1), np.append(seen[often], total)
         yield pa.RecordBatch.from_pydict({"slot": slots, "texts": counts})
 
     found = docs.select("text").mapInArrow(count, "slot long, texts long")
     rows = found.groupBy("slot").agg(F.sum("texts")).collect()
     counts = {slot: texts for slot, texts in rows}
-    total = counts.pop(-1, 0) + _SMOOTHING
-    weights = np.ones(1 << _SLOT_BITS, np.float64)
-    for slot, texts in counts.items():
-        weights[slot] = min(1.0, max(0.0, np.log2(total / texts)))
-    return weights
+    total = counts.pop(-1, 0)
+    texts = np.zeros(1 << _SLOT_BITS, np.int64)
+    texts[list(counts)] = list(counts.values())
+    return texts, total
+
+
+def inverse_frequencies(texts: np.ndarray, total: int) -> np.ndarray:
+    """The IDF weight of each slot that ``texts`` of ``total`` texts have.
+
+    A shingle in up to half of the texts weighs 1.  Beyond that its weight falls
+    with log2(texts / texts with it), to 0 for a shingle that all texts share.  The
+    cap keeps large families of near copies together, whose own shingles are frequent
+    but whose few differences are not.
+    """
+    return np.clip(np.log2((total + _SMOOTHING) / np.maximum(texts, 1)), 0.0, 1.0)
 
 
 class _Pool:
@@ -205,11 +220,43 @@ def _similarity(shared):
     return similarity
 
 
-def _candidates(texts: DataFrame) -> DataFrame:
-    """Pairs (node, leader) to verify, from ``texts`` (node, bands)."""
+def _rarest(texts_with, shared):
+    """A column function: the rarest shingles of a text, one of which it has in common
+    with every text of ``MIN_SIMILARITY``.
+
+    Shingles are in one order for all texts, rare ones first.  ``rest`` is the weight of
+    a shingle and all after it, ``total`` that of the text."""
+
+    def each(texts: pa.Array) -> pa.Array:
+        shingles = Shingles(texts)
+        order = np.lexsort((shingles.hashes, texts_with.value[shingles.slots], shingles.text))
+        text, hashes = shingles.text[order], shingles.hashes[order]
+        weight = (shingles.counts * shared.value[shingles.slots])[order]
+        total = np.bincount(text, weight, len(texts))
+        before = np.cumsum(weight) - weight
+        rest = total[text] - before + (np.cumsum(total) - total)[text]
+        kept = (total[text] > 0) & (rest >= (MIN_SIMILARITY - _ROUNDING) * total[text])
+        ends = np.concatenate([[0], np.bincount(text[kept], minlength=len(texts)).cumsum()])
+        columns = [hashes[kept].astype(np.int64), rest[kept], total[text][kept]]
+        values = pa.StructArray.from_arrays([pa.array(c) for c in columns], ["shingle", "rest", "total"])
+        return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), values)
+
+    @F.arrow_udf("array<struct<shingle: long, rest: double, total: double>>")
+    def rarest(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return over_text_slices(texts, each)
+
+    return rarest
+
+
+def _buckets(texts: DataFrame) -> DataFrame:
+    """Members (bucket, node, size) of all buckets of several texts (node, bands)."""
     members = texts.select("node", F.explode("bands").alias("bucket"))
     sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    members = stored(members.join(sizes, "bucket"), "buckets")
+    return stored(members.join(sizes, "bucket"), "buckets")
+
+
+def _candidates(members: DataFrame) -> DataFrame:
+    """Pairs (node, leader) to verify, from the ``members`` of buckets."""
     central = members.groupBy("node").agg(F.sum("size").alias("score"))
     leaders = (
         members.join(central, "node")
@@ -220,6 +267,52 @@ def _candidates(texts: DataFrame) -> DataFrame:
     return pairs.select("node", "leader").distinct()
 
 
+def _unled_candidates(members: DataFrame, labels: DataFrame, texts: DataFrame, rarest) -> DataFrame:
+    """Pairs (node, leader) of different components (``label``, ``leader_label``) that can
+    be similar, among the ``members`` of all buckets that hold several components.
+
+    Pairs inside the largest component that has a shingle are never formed, so a large
+    family costs no more than its size for each text outside it."""
+    sizes = labels.groupBy("label").agg(F.count("*").alias("texts"))
+    labelled = members.select("bucket", "node").join(labels.join(sizes, "label"), "node", "left")
+    labelled = labelled.withColumns(
+        {"label": F.coalesce("label", "node"), "texts": F.coalesce("texts", F.lit(1))}
+    )
+    several = labelled.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high"))
+    open_nodes = labelled.join(several.where("low < high"), "bucket", "left_semi")
+    open_nodes = open_nodes.select("node", "label", "texts").distinct()
+    found = texts.join(open_nodes, "node").select("node", "label", "texts", F.inline(rarest("text")))
+    found = stored(found, "rarest")
+
+    several = found.groupBy("shingle").agg(
+        F.min("label").alias("low"),
+        F.max("label").alias("high"),
+        F.max(F.struct("texts", "label"))["label"].alias("largest"),
+    )
+    found = found.join(several.where("low < high"), "shingle")
+    found = found.withColumn("large", F.col("label") == F.col("largest"))
+    found = stored(found.drop("texts", "low", "high", "largest"), "shared-rarest")
+    # What two texts have in common is at least this share of their weights' sum.
+    share = MIN_SIMILARITY / (1 + MIN_SIMILARITY) - _ROUNDING
+    lighter = found.where(F.col("rest") >= 2 * share * F.col("total"))
+    both = F.when(F.col("large"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))
+    heavier = found.select(
+        "shingle",
+        F.explode(both).alias("large"),
+        *(F.col(c).alias(f"leader_{c}") for c in ("node", "label", "rest", "total")),
+    )
+    similar = (
+        (F.col("label") != F.col("leader_label"))
+        & (
+            (F.col("total") < F.col("leader_total"))
+            | (F.col("total") == F.col("leader_total")) & (F.col("node") < F.col("leader_node"))
+        )
+        & (F.least("rest", "leader_rest") >= share * (F.col("total") + F.col("leader_total")))
+    )
+    pairs = lighter.join(heavier, ["shingle", "large"]).where(similar)
+    return pairs.select("node", F.col("leader_node").alias("leader"), "label", "leader_label").distinct()
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, label) for every node of ``links`` (node, leader); the label is the
     smallest node of its component.
@@ -255,11 +348,13 @@ def find_near_copies(docs: DataFrame) -> DataFrame:
     last in its class.
     """
     context = docs.sparkSession.sparkContext
-    weights = context.broadcast(inverse_frequencies(docs))
+    texts_with, total = frequencies(docs)
+    weights = context.broadcast(inverse_frequencies(texts_with, total))
     text = F.coalesce("text", F.lit(""))
     rows = docs.select("doc_id", F.xxhash64(text).alias("node"), text.alias("text"))
     signed = stored(rows.select("doc_id", "node", _bands(weights)("text").alias("bands")), "samples")
-    pairs = stored(_candidates(signed.dropDuplicates(["node"])), "pairs")
+    members = _buckets(signed.dropDuplicates(["node"]))
+    pairs = stored(_candidates(members), "pairs")
 
     # One document of every text that is in a pair; only these are read and moved whole.
     first = signed.groupBy("node").agg(F.min("doc_id").alias("doc_id"))
@@ -267,12 +362,20 @@ def find_near_copies(docs: DataFrame) -> DataFrame:
     texts = only_kept(rows, F.col("node"), nodes.withColumnRenamed("node", "digest"))
     texts = stored(texts.select("node", "text"), "texts")
     leaders = texts.select(F.col("node").alias("leader"), F.col("text").alias("other"))
-    compared = pairs.join(texts, "node").join(leaders, "leader")
-    links = compared.where(_similarity(weights)("text", "other") >= MIN_SIMILARITY - 1e-9)
-    labels = connected_components(links.select("node", "leader"))
+
+    def verified(pairs: DataFrame) -> DataFrame:
+        compared = pairs.join(texts, "node").join(leaders, "leader")
+        return compared.where(_similarity(weights)("text", "other") >= MIN_SIMILARITY - _ROUNDING)
+
+    labels = connected_components(verified(pairs).select("node", "leader"))
+    rarest = _rarest(context.broadcast(texts_with), weights)
+    unled = stored(_unled_candidates(members, labels, texts, rarest), "unled-pairs")
+    links = verified(unled).select(F.col("label").alias("node"), F.col("leader_label").alias("leader"))
+    joined = connected_components(links).toDF("label", "joined")
 
     classes = signed.select("doc_id", "node").join(labels, "node", "left")
-    classes = classes.withColumn("label", F.coalesce("label", "node"))
+    classes = classes.withColumn("label", F.coalesce("label", "node")).join(joined, "label", "left")
+    classes = classes.withColumn("label", F.coalesce("joined", "label"))
     groups = classes.groupBy("label").agg(
         F.min("doc_id").alias("class_id"), F.count("*").alias("class_size")
     )

@@ -64,6 +64,17 @@ def test_one_document_of_each_class_stays(spark):
     assert drop_near_copies(docs.limit(0)).count() == 0
 
 
+def test_pairs_inside_a_large_group_with_a_template(spark):
+    """Texts with a common template are no copies of each other, but pairs among them are."""
+    made = lambda name, n: " ".join(f"{name}x{i}" for i in range(n))
+    template = made("template", 168)
+    docs = [(i, f"{template} {made(f'pair{i // 2}', 18)} {made(f'own{i}', 14)}") for i in range(600)]
+    docs += [(i, made(f"other{i}", 9)) for i in range(600, 1300)]
+    assert classes(docs[:6]) == [0, 0, 2, 2, 4, 4]
+    found = find_near_copies(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in found} == {i: i // 2 * 2 if i < 600 else i for i, _ in docs}
+
+
 def test_components_of_a_long_chain(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 101)]
     labels = connected_components(spark.createDataFrame(links, "node long, leader long"))
