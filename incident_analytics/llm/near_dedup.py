@@ -40,9 +40,9 @@ BAND_SAMPLES = 3
 _HASH_BITS = 44
 _SLOT_BITS = 18
 _POOL_BITS = 16
-#: Texts added to the count when the share of texts with a shingle is judged, so
-#: that in a small table no shingle counts as boilerplate.
-_SMOOTHING = 1000
+#: Weight of a shingle that all texts share.  With less, a table that is one family of
+#: near copies would fall apart, because only the differences would count.
+_LEAST_WEIGHT = 0.5
 #: Allowance for rounding where similarities are compared.
 _ROUNDING = 1e-9
 
@@ -109,11 +109,12 @@ def inverse_frequencies(texts: np.ndarray, total: int) -> np.ndarray:
     """The IDF weight of each slot that ``texts`` of ``total`` texts have.
 
     A shingle in up to half of the texts weighs 1.  Beyond that its weight falls
-    with log2(texts / texts with it), to 0 for a shingle that all texts share.  The
-    cap keeps large families of near copies together, whose own shingles are frequent
-    but whose few differences are not.
+    with log2(texts / texts with it), to ``_LEAST_WEIGHT``.  It depends on the share of
+    texts alone, so a pair is judged alike in small and large tables.  The cap keeps
+    large families of near copies together, whose own shingles are frequent but whose
+    few differences are not.
     """
-    return np.clip(np.log2((total + _SMOOTHING) / np.maximum(texts, 1)), 0.0, 1.0)
+    return np.clip(np.log2(max(total, 1) / np.maximum(texts, 1)), _LEAST_WEIGHT, 1.0)
 
 
 class _Pool:

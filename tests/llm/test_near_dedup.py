@@ -1,3 +1,4 @@
+import math
 import re
 from collections import Counter
 from itertools import combinations
@@ -17,9 +18,12 @@ def shingles(text):
     return Counter(tuple(words[i : i + 5]) for i in range(max(len(words) - 4, 1)) if words)
 
 
-def classes(docs, similarity=0.8):
-    """Smallest id of each document's class, from all pairs of documents."""
+def classes(docs, similarity=0.8, weight=lambda share: 1):
+    """Smallest id of each document's class, from all pairs of documents; ``weight`` is
+    that of a shingle in a share of the documents."""
     sets = [shingles(t) for _, t in docs]
+    texts_with = Counter(s for own in sets for s in own)
+    sets = [Counter({s: n * weight(texts_with[s] / len(docs)) for s, n in own.items()}) for own in sets]
     label = list(range(len(docs)))
     for i, j in combinations(range(len(docs)), 2):
         a, b = sets[i], sets[j]
@@ -75,6 +79,24 @@ def test_pairs_inside_a_large_group_with_a_template(spark):
     assert {r.doc_id: r.class_id for r in found} == {i: i // 2 * 2 if i < 600 else i for i, _ in docs}
 
 
+def test_a_passage_in_most_texts_counts_less_in_any_table(spark):
+    made = lambda name, n: " ".join(f"{name}x{i}" for i in range(n))
+    passage = made("passage", 120)
+    docs = [(i, f"{passage} {made(f'pair{i // 2}', 50)} {made(f'own{i}', 4 + i)}") for i in range(20)]
+    docs += [(i, made(f"other{i}", 50)) for i in range(20, 24)]
+    weight = lambda share: min(1, max(0.5, -math.log2(share)))
+    want = classes(docs, weight=weight)
+    assert len(set(classes(docs))) < len(set(want)) < len(docs)
+    for copies in (1, 50):
+        table = spark.createDataFrame(docs * copies, "doc_id long, text string")
+        assert {r.doc_id: r.class_id for r in find_near_copies(table).collect()} == dict(zip(range(24), want))
+
+
+def test_a_table_of_near_copies_only_is_one_class(spark):
+    docs = spark.createDataFrame(DOCS[:2], "doc_id long, text string")
+    assert {r.class_id for r in find_near_copies(docs).collect()} == {3}
+
+
 def test_components_of_a_long_chain(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 101)]
     labels = connected_components(spark.createDataFrame(links, "node long, leader long"))
