@@ -1,7 +1,8 @@
 """Finds secrets in documents and removes false positives with a random forest.
 
 A candidate is a run of letters, digits and key characters with a digit in it: keys
-and passwords, but also part numbers and addresses.  A forest that learns from
+and passwords, but also part numbers and addresses.  So is any value after a name such
+as "password" or "key", whatever its length and characters.  A forest that learns from
 labelled findings tells them apart by the candidate's length, its changes between
 kinds of characters, how much of it is made of letter sequences common in the
 documents, where it comes from, and the words around it.
@@ -24,6 +25,16 @@ from incident_analytics.llm.tables import stored
 from incident_analytics.llm.words import text_bytes, text_slices
 
 CANDIDATE = re.compile(rb"(?<![A-Za-z0-9+/_.-])(?=[A-Za-z+/_.-]*[0-9])[A-Za-z0-9+/_.-]{12,}={0,2}")
+_NAMES = b"password passwd passphrase passcode pwd secret token key credential".split()
+_NAME = b"(?:" + b"|".join(_NAMES) + b")"
+#: A name of a secret up to its value, which is in quotes or ends at white space.  The
+#: value is only looked at, because it can be a name itself, as in "secret key: ...".
+NAMED = re.compile(
+    rb"(?:" + _NAME + rb"[\w-]{0,40}[\"'\]]{0,2}\s{0,20}[:=]{1,3}>?\s{0,20}"
+    rb"|(?<![a-z0-9])" + _NAME + rb"s?\s{1,20}(?:is\s{1,20})?)"
+    rb"""(?="((?:\\.|[^"\\\n])+)"|'((?:\\.|[^'\\\n])+)'|(\S+))""",
+    re.IGNORECASE,
+)
 #: Bound on the labelled findings that the forest is fitted to.
 MAX_TRAINING_ROWS = 20_000
 TREES = 40
@@ -69,6 +80,20 @@ def common_triples(docs: DataFrame) -> np.ndarray:
     return common
 
 
+def _spans(data: bytes) -> list[tuple[int, int]]:
+    """First byte and end of each candidate; of two with the same start, the longer."""
+    ends = {m.start(): m.end() for m in CANDIDATE.finditer(data)}
+    lower = data.lower()
+    # Most texts have none of the names, which a plain search tells much faster.
+    for m in NAMED.finditer(data) if any(name in lower for name in _NAMES) else ():
+        start, end = m.span(m.lastindex)
+        if m.lastindex == 3:
+            end = start + len(m[3].rstrip(b".,;:)]}>\"'`"))
+        if end > start:
+            ends[start] = max(end, ends.get(start, 0))
+    return sorted(ends.items())
+
+
 def _features(candidate: bytes, before: bytes, after: bytes, path: str, common) -> list[float]:
     data = np.frombuffer(candidate, np.uint8)
     kinds, triples = _KINDS[data], _triples(data)
@@ -77,7 +102,7 @@ def _features(candidate: bytes, before: bytes, after: bytes, path: str, common)
         near[i * SLOTS + xxhash.xxh32_intdigest(word) % SLOTS] = 1
     return [
         float(len(data)),
-        float((kinds[1:] != kinds[:-1]).mean()),
+        float((kinds[1:] != kinds[:-1]).sum() / max(len(data) - 1, 1)),
         *(float((kinds == k).mean()) for k in range(4)),
         float(common[triples].sum() / max(len(data) - 2, 1)),
         *near.tolist(),
@@ -99,12 +124,13 @@ def find_candidates(docs: DataFrame) -> DataFrame:
             rows = []
             for doc_id, path, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 data = (text or "").encode()
-                for m in CANDIDATE.finditer(data):
-                    left = _WORD.findall(data[max(m.start() - _NEAR, 0) : m.start()].lower())
-                    right = _WORD.findall(data[m.end() : m.end() + _NEAR].lower())
+                for start, end in _spans(data):
+                    left = _WORD.findall(data[max(start - _NEAR, 0) : start].lower())
+                    right = _WORD.findall(data[end : end + _NEAR].lower())
                     before, after = (left or [b""])[-1], (right or [b""])[0]
-                    values = _features(m[0], before, after, path or "", shared.value)
-                    rows.append((doc_id, m.start(), m[0].decode(), before.decode(errors="ignore"), values))
+                    values = _features(data[start:end], before, after, path or "", shared.value)
+                    found = data[start:end].decode()
+                    rows.append((doc_id, start, found, before.decode(errors="ignore"), values))
             columns = list(zip(*rows, strict=True)) or [[]] * 5
             kinds = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.list_(pa.float64())]
             names = ["doc_id", "start", "candidate", "before", "features"]

@@ -35,6 +35,23 @@ def test_a_value_right_after_its_name_is_a_candidate(spark):
     assert (row.candidate, row.before, row.start) == ("d1077b7473d1", "password", 12)
 
 
+def test_any_value_after_its_name_is_a_candidate(spark):
+    # All of these passwords and keys are made up for the test.
+    values = {
+        'password = "hunter2x9"': "hunter2x9",
+        "password: correct-horse-battery,": "correct-horse-battery",
+        'password = "P@ssw0rd!2024"': "P@ssw0rd!2024",
+        '{"api_key": "QWERTZUIOPASDFGH"}': "QWERTZUIOPASDFGH",
+        "DB_PASSWORD='drei große Bären'": "drei große Bären",
+        "the password is x": "x",
+        "login me password hunter2": "hunter2",
+        "Secret key: abc": "abc",
+    }
+    docs = spark.createDataFrame([(i, t, "a") for i, t in enumerate(values)], "doc_id long, text string, path string")
+    found = {(r.doc_id, r.candidate) for r in find_candidates(docs).collect()}
+    assert found >= set(enumerate(values.values()))
+
+
 def test_tells_secrets_from_other_candidates(spark):
     found = find_candidates(documents(spark))
     labels = found.where("doc_id < 120").select("doc_id", "start", (F.col("doc_id") % 2 == 0).alias("secret"))
