@@ -3,12 +3,13 @@
 Every pair of neighbouring words of a document is joined to the places where the
 licence templates have that pair.  A document that holds a template, or a part of
 it, has many matches with the same offset between its own word position and the
-template's: they lie on one diagonal.  Matches are counted by diagonal, diagonals a
+template's: they lie on one diagonal.  Matches are gathered by diagonal, diagonals a
 few words apart are merged, which bridges inserted and missing words, and a span
-counts when it covers enough of the template.
+counts when it covers enough of the template, each place of which counts once.
 
 The templates are a fixed table of a few hundred pairs and are broadcast.  The
-counts are combined within each task, so only counts are shuffled, never words.
+places found are combined within each task as the bits of one number, so only these
+numbers are shuffled, never words.
 """
 
 from __future__ import annotations
@@ -23,7 +24,8 @@ PHRASES = [
     ("apache", "apache license"),
     ("gpl", "general public license"),
 ]
-#: Label and words of the passages of well-known licences, found in part as well.
+#: Label and words of the passages of well-known licences, found in part as well.  None
+#: has more than 64 pairs of words.
 PASSAGES = [
     (
         "mit",
@@ -105,7 +107,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
             F.when(F.col("template").isNotNull(), F.col("word_at") - F.col("at")).alias("diagonal"),
         )
         .agg(
-            F.count("*").alias("votes"),
+            F.bit_or(F.expr("shiftleft(1L, at)")).alias("places"),
             F.max("label").alias("label"),
             F.max("pairs").alias("pairs"),
             F.max("whole").alias("whole"),
@@ -118,7 +120,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
         .withColumn("span", F.sum("starts").over(ordered))
         .groupBy("row", "doc_id", "n_words", "template", "span", "label", "whole")
         .agg(
-            F.least(F.sum("votes") / F.max("pairs"), F.lit(1.0)).alias("cover"),
+            (F.bit_count(F.bit_or("places")) / F.max("pairs")).alias("cover"),
             F.min("diagonal").cast("long").alias("start"),
         )
     )

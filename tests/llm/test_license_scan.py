@@ -51,6 +51,12 @@ def test_passages_are_found_across_inserted_words(spark):
     assert scan_licenses(docs.limit(0)).count() == 0
 
 
+def test_a_repeated_pair_covers_one_place_of_a_passage(spark):
+    text = "you may eat you may drink you may sleep you may sing you may run you may walk " * 3
+    (row,) = scan_licenses(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
+    assert (row.labels, row.score) == ("", 0.0)
+
+
 def test_stored_documents_match_brute_force(spark, mid_dir):
     docs = spark.read.parquet(f"{mid_dir}/documents.parquet").select("doc_id", "text").collect()
     got = {r.doc_id: tuple(r)[1:6] for r in license_scan_job(spark, mid_dir).collect()}
