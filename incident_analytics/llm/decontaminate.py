@@ -99,8 +99,9 @@ class Matcher:
         return start, pattern
 
 
-def matchers(items: list[tuple[str, str | None]], window: int) -> list[Matcher]:
-    """One matcher for each pattern length among the (id, text) ``items``."""
+def matchers(items: list[tuple[str | None, str | None]], window: int) -> list[Matcher]:
+    """One matcher for each pattern length among the (id, text) ``items``.  Patterns of
+    an item without an id are searched for, but name no item."""
     patterns: dict[int, dict[tuple[int, ...], list[str]]] = defaultdict(dict)
     words = Words(pa.array([text for _, text in items], pa.string()), ALPHANUMERIC, lower=True)
     hashes = words.hashes.tolist()
@@ -108,16 +109,16 @@ def matchers(items: list[tuple[str, str | None]], window: int) -> list[Matcher]:
         size = min(window, b - a)
         for start in range(a, b - size + 1) if size else ():
             names = patterns[size].setdefault(tuple(hashes[start : start + size]), [])
-            if name not in names[-1:]:
+            if name is not None and name not in names[-1:]:
                 names.append(name)
     return [Matcher(size, found) for size, found in patterns.items()]
 
 
-def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[str, str | None]]]:
+def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[str | None, str | None]]]:
     """Benchmark items in blocks of about ``BLOCK_BYTES`` of text."""
     block, size = [], 0
     items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string"))
-    for row in items.where("item_id IS NOT NULL").toLocalIterator():
+    for row in items.toLocalIterator():
         if size >= BLOCK_BYTES:
             yield block
             block, size = [], 0
@@ -182,7 +183,7 @@ def find_benchmark_passages(
     and ``items``, the distinct item ids in string order.  Texts are compared by
     their words of letters and digits, A-Z as a-z.  A null or empty text has no
     words and no hits, and so has every text if the benchmark is empty.  Null and
-    repeated items are allowed; items without an id are not searched for.
+    repeated items are allowed; items without an id count in all but ``items``.
     """
     context = docs.sparkSession.sparkContext
     blocks = _blocks(benchmark)

@@ -30,7 +30,7 @@ def expected(docs, items, window=10):
             for i in range(len(w) - size + 1) if size else ():
                 for j in at.get(tuple(w[i : i + size]), []):
                     hit.update(range(j, j + size))
-                    names.add(str(item))
+                    names.update([] if item is None else [str(item)])
         digest = hashlib.sha256(",".join(sorted(names)).encode()).hexdigest()
         out[doc_id] = (len(own), len(hit), len(names), digest, bool(hit))
     return out
@@ -47,14 +47,14 @@ DOCS = [
     (7, f"{PASSAGE} {PASSAGE}"),
     (7, f"{PASSAGE} {PASSAGE}"),
 ]
-ITEMS = [(10, PASSAGE), (9, PASSAGE), (3, "größe zählt"), (4, "a " * 11), (5, None), (6, "..."), (None, "one")]
+ITEMS = [(10, PASSAGE), (9, PASSAGE), (3, "größe zählt"), (4, "a " * 11), (5, None), (6, "..."), (None, "one"), (None, "SIX seven")]
 
 
 def test_small_rows_match_brute_force(spark):
     docs = spark.createDataFrame(DOCS, "doc_id long, text string")
     items = spark.createDataFrame(ITEMS, "item_id long, text string")
     rows = find_benchmark_passages(docs, items, "h").select("doc_id", "h.*").collect()
-    want = expected(DOCS, [i for i in ITEMS if i[0] is not None])
+    want = expected(DOCS, ITEMS)
     assert len(rows) == len(DOCS)
     for r in rows:
         names = hashlib.sha256(",".join(r.items).encode()).hexdigest()
@@ -83,6 +83,12 @@ def test_dropping_keeps_clean_rows_and_their_columns(spark):
     assert drop_contaminated(docs.limit(0), items).count() == 0
 
 
+def test_passages_of_items_without_an_id_count(spark):
+    docs = spark.createDataFrame(DOCS, "doc_id long, text string")
+    items = spark.createDataFrame([(None, PASSAGE)], "item_id long, text string")
+    assert sorted(r.doc_id for r in drop_contaminated(docs, items).collect()) == [3, 4, 5, 6]
+
+
 def test_stored_documents_match_brute_force(spark, small_dir):
     read = lambda name: spark.read.parquet(f"{small_dir}/{name}.parquet")
     docs = [tuple(r) for r in read("documents").select("doc_id", "text").collect()]
