@@ -11,6 +11,7 @@ characters would.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,7 @@ ALPHANUMERIC = (
     | ((_codes >= 0x61) & (_codes <= 0x7A))
     | (_codes >= 0x80)
 )
+ASCII_LETTERS = ((_codes >= 0x41) & (_codes <= 0x5A)) | ((_codes >= 0x61) & (_codes <= 0x7A))
 _LOWER = np.where((_codes >= 0x41) & (_codes <= 0x5A), _codes + 32, _codes).astype(np.uint8)
 
 
@@ -88,10 +90,16 @@ class Words:
     """The words of some texts: byte ``starts`` and ``ends``, 64-bit ``hashes``,
     and ``first``, where text ``i`` has the words ``first[i]:first[i + 1]``."""
 
-    def __init__(self, texts: pa.Array, word_bytes: np.ndarray, lower: bool = False):
+    def __init__(self, texts: pa.Array, word_bytes: np.ndarray, lower: bool = False, lead: int | None = None):
+        """Words are runs of ``word_bytes``, and of the characters of two bytes that start
+        with the byte ``lead``, if given."""
         data, offsets = text_bytes(texts)
         self.data = _LOWER[data] if lower else data
         inside = word_bytes[data]
+        if lead is not None:
+            leads = data == lead
+            inside |= leads
+            inside[1:] |= leads[:-1]
         edge = np.empty(len(data) + 1, bool)
         edge[0] = edge[-1] = True
         np.not_equal(inside[1:], inside[:-1], out=edge[1:-1])
@@ -100,7 +108,10 @@ class Words:
         kept = inside[cuts[:-1]] if len(data) else np.zeros(0, bool)
         self.starts, self.ends = cuts[:-1][kept], cuts[1:][kept]
         self.first = np.searchsorted(self.starts, offsets)
-        self.hashes = hash_spans(self.data, self.starts, self.ends)
+
+    @cached_property
+    def hashes(self) -> np.ndarray:
+        return hash_spans(self.data, self.starts, self.ends)
 
     @property
     def counts(self) -> np.ndarray:
