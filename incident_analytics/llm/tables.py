@@ -34,6 +34,21 @@ def stored(table: DataFrame, name: str) -> DataFrame:
     return table.sparkSession.read.schema(table.schema).parquet(folder)
 
 
+def join_counted(rows: DataFrame, keyed: DataFrame, keys: list[str], count: str) -> DataFrame:
+    """``rows`` with the columns of ``keyed``, which has one row for each of the ``keys`` and
+    the ``count`` of rows that have it.  Rows without a match are left out.
+
+    The rows of a key that over a thousandth of all rows have stay where they are: there
+    are fewer than a thousand such keys, so these are broadcast.  All others are shuffled.
+    Both tables are read twice and must be stored.
+    """
+    total = keyed.agg(F.sum(count)).first()[0] or 0
+    often = F.col(count) > max(total / 1000, 1)
+    frequent = F.broadcast(keyed.where(often))
+    spread = rows.join(frequent.select(*keys), keys, "left_anti").join(keyed.where(~often), keys)
+    return rows.join(frequent, keys).unionByName(spread)
+
+
 def only_kept(docs: DataFrame, digest: F.Column, kept: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``doc_id`` and ``digest`` are in ``kept`` (doc_id,
     digest); of rows that repeat both, one.
