@@ -168,8 +168,11 @@ def prepare_crash_batch(
     """The accidents rows a crash load appends: first valid line per id within
     the optional year bounds, then the weather link, which drops crashes on days
     without weather."""
-    firsts = first_valid_crashes(raw, year_min, year_max)
-    linked = link_weather(firsts, weather)
+    return accident_rows(link_weather(first_valid_crashes(raw, year_min, year_max), weather))
+
+
+def accident_rows(linked: DataFrame) -> DataFrame:
+    """Typed crash lines with their weather ids as rows of the accidents table."""
     shaped = linked.select(
         "accident_id",
         "crash_datetime",
@@ -336,19 +339,23 @@ _STREET = (
     f"WHEN {tok('off_street_name')} IS NOT NULL THEN {tok('off_street_name')} ELSE 'Unknown' END)"
 )
 
-CRASH_FIRSTS_CTE = f"""ct AS (
+CRASH_LINES_CTE = f"""ct AS (
   SELECT src_order, TRY_CAST(collision_id AS BIGINT) AS accident_id, {_D} AS crash_date,
          {_TS} AS crash_datetime, {tok('borough')} AS borough, {tok('zip_code')} AS zip_code,
          {_LAT} AS latitude, {_LON} AS longitude, {_STREET} AS street_name,
          CAST({_INJ} AS INTEGER) AS num_injuries, CAST({_DEAD} AS INTEGER) AS num_deaths,
          CAST({_SEV} AS INTEGER) AS severity, {_REASON} AS reason
-  FROM crash_reports),
+  FROM crash_reports)"""
+
+CRASH_FIRSTS_CTE = f"""{CRASH_LINES_CTE},
 cf AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY accident_id ORDER BY src_order) AS rn
                       FROM ct WHERE reason IS NULL) WHERE rn = 1)"""
 
+ALL_DAYS_CTE = f"""{_NEW_DAYS},
+all_days AS (SELECT date, weather_id FROM weather_days UNION ALL SELECT date, weather_id FROM new_days)"""
+
 INGEST_CRASHES_SQL = f"""
-WITH {_NEW_DAYS},
-all_days AS (SELECT date, weather_id FROM weather_days UNION ALL SELECT date, weather_id FROM new_days),
+WITH {ALL_DAYS_CTE},
 {CRASH_FIRSTS_CTE}
 SELECT cf.accident_id, cf.crash_datetime, cf.crash_date, cf.borough, cf.zip_code, cf.latitude,
        cf.longitude, cf.street_name, 'ON_STREET' AS street_type, cf.num_injuries, cf.num_deaths,

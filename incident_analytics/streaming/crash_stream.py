@@ -134,6 +134,8 @@ def process_micro_batch(store: TableStore, lines: DataFrame, micro_batch_id: int
         store.append(DAILY_DELTAS, _counts(kept, "crash_date"), bid)
     if not store.is_committed(BOROUGH_DELTAS, bid):
         store.append(BOROUGH_DELTAS, _counts(kept, "borough"), bid)
+    for table in (FIRSTS, ACCIDENTS, DAILY_DELTAS, BOROUGH_DELTAS):
+        store.merge_batches(table)
 
 
 def start_crash_stream(
