@@ -23,6 +23,7 @@ from incident_analytics.functions.measures import (
     serious_count,
 )
 from incident_analytics.functions.text import strip
+from incident_analytics.operators.grid import cell_index, is_located
 from incident_analytics.operators.joins import join_dimension
 from incident_analytics.sources.tables import CRASH_RECORDS, WEATHER_DAYS, read_table
 
@@ -335,21 +336,11 @@ ORDER BY serious_accidents DESC, cell_lat, cell_lon LIMIT 20
 """
 
 
-def _cell(c: str):
-    # Floor of the stored decimal value times 100: go through DECIMAL so that
-    # 40.81 lands in cell 4081 and not 4080 as binary floating point would give.
-    return F.floor(F.col(c).cast("decimal(24,12)") * 100).cast("int")
-
-
 def grid_cell_hotspots(accidents: DataFrame, min_crashes: int = 50, top: int = 20) -> DataFrame:
     """The ``top`` cells of 0.01 degree by serious crashes among cells with at
     least ``min_crashes`` crashes; (0, 0) placements are left out."""
-    located = accidents.where(
-        F.col("latitude").isNotNull()
-        & F.col("longitude").isNotNull()
-        & ~((F.col("latitude") == 0) & (F.col("longitude") == 0))
-    )
-    g = _counts(located, _cell("latitude").alias("cell_lat"), _cell("longitude").alias("cell_lon"))
+    located = accidents.where(is_located())
+    g = _counts(located, cell_index("latitude").alias("cell_lat"), cell_index("longitude").alias("cell_lon"))
     return (
         g.where(F.col("total_accidents") >= min_crashes)
         .withColumn("serious_pct", pct_half_up("serious_accidents", "total_accidents"))
