@@ -8,10 +8,10 @@ smallest number of words that have them.  One change can damage only one of the
 pivots.  So, of two near words, the one whose prefix ends earlier in the order has a
 pivot in the other word's prefix.
 
-A bigram alone would bring together too many words.  One change also leaves the first or
-the last half of a word as it is, so that half is part of the join key, and the two
-places of the bigram must lie within one letter of each other.  Both rules hold for
-every near pair, so none is lost; all pairs found are verified.
+A bigram alone would bring together too many words.  One change also leaves two thirds of
+a word as they are, so these letters are part of the join key, and the two places of the
+bigram must lie within one letter of each other.  Both rules hold for every near pair,
+so none is lost; all pairs found are verified.
 """
 
 from __future__ import annotations
@@ -129,20 +129,23 @@ def pivots(prefix: list[tuple[int, int]]) -> set[tuple[int, int]]:
 def index_entries(word: str, rank: dict[str, int]) -> Iterator[tuple[str, int, int, bool, bool]]:
     """The entries (key, place, last, pivot, longer) under which a word can meet near words.
 
-    ``key`` is a bigram of the prefix with an undamaged half of the word.  The halves are
+    ``key`` is a bigram of the prefix with two undamaged thirds of the word.  The thirds are
     those of the shorter word of a pair, which has as many letters as this one or
     one less (``longer``).  ``last`` is the rank of the last bigram of the prefix."""
     ranked = sorted((rank[g], i) for i, g in enumerate(_bigrams(word)))
     last = ranked[2][0]
     chosen = pivots(ranked[:3])
+    undamaged = []
+    for shorter in (len(word), len(word) - 1):
+        cuts = [0, shorter // 3, 2 * shorter // 3, shorter]
+        for i, (start, end) in enumerate(zip(cuts, cuts[1:])):
+            rest = word[len(word) - shorter + end :]
+            undamaged.append((f"{shorter}.{i}{word[:start]}_{rest}", shorter < len(word)))
     for r, place in ranked:
         if r > last:
             break
-        gram = word[place : place + 2]
-        for shorter in (len(word), len(word) - 1):
-            half = shorter // 2
-            for key in (f"{gram}{shorter}<{word[:half]}", f"{gram}{shorter}>{word[half - shorter :]}"):
-                yield key, place, last, (r, place) in chosen, shorter < len(word)
+        for letters, longer in undamaged:
+            yield word[place : place + 2] + letters, place, last, (r, place) in chosen, longer
 
 
 def _index(words: DataFrame) -> DataFrame:
