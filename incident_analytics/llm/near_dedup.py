@@ -15,7 +15,10 @@ get leaders of their own.
 Two members can be alike although no leader links them.  So the members of every bucket
 that still holds several components are searched again, by prefix filtering: texts of
 similarity 0.8 share one of their rarest shingles, and what follows it in both must be
-long enough.  Classes are the connected components of all verified links.
+long enough.  Each text also has a parity sketch, 256 bits of which every shingle turns
+one.  Two texts differ in at least as many shingles as their sketches do in bits, so most
+pairs that are not alike are dropped before their texts are read.  Classes are the
+connected components of all verified links.
 """
 
 from __future__ import annotations
@@ -29,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from incident_analytics.llm.tables import only_kept, stored
+from incident_analytics.llm.tables import join_counted, only_kept, stored
 from incident_analytics.llm.words import ALPHANUMERIC, RangeHash, Words, mix, over_text_slices, text_slices
 
 SHINGLE_WORDS = 5
@@ -40,6 +43,7 @@ BAND_SAMPLES = 3
 _HASH_BITS = 44
 _SLOT_BITS = 18
 _POOL_BITS = 16
+_SKETCH_BITS = 256
 #: Weight of a shingle that all texts share.  With less, a table that is one family of
 #: near copies would fall apart, because only the differences would count.
 _LEAST_WEIGHT = 0.5
@@ -221,6 +225,17 @@ def _similarity(shared):
     return similarity
 
 
+def _parities(shingles: Shingles, weights: np.ndarray, texts: int) -> np.ndarray:
+    """The sketch of each text: a bit for whether it has an odd number of the shingles
+    dealt to that bit.  Only shingles of weight 1 count, so that texts whose
+    sketches differ in n bits differ in a weight of n or more."""
+    full = weights[shingles.slots] == 1
+    bit = mix(shingles.hashes[full]) % np.uint64(_SKETCH_BITS)
+    at = shingles.text[full] * _SKETCH_BITS + bit.astype(np.int64)
+    odd = np.bincount(at, shingles.counts[full], texts * _SKETCH_BITS).astype(np.int64) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
 def _rarest(texts_with, shared):
     """A column function: the rarest shingles of a text, one of which it has in common
     with every text of ``MIN_SIMILARITY``.
@@ -238,11 +253,21 @@ def _rarest(texts_with, shared):
         rest = total[text] - before + (np.cumsum(total) - total)[text]
         kept = (total[text] > 0) & (rest >= (MIN_SIMILARITY - _ROUNDING) * total[text])
         ends = np.concatenate([[0], np.bincount(text[kept], minlength=len(texts)).cumsum()])
-        columns = [hashes[kept].astype(np.int64), rest[kept], total[text][kept]]
-        values = pa.StructArray.from_arrays([pa.array(c) for c in columns], ["shingle", "rest", "total"])
-        return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), values)
+        values = [pa.array(hashes[kept].astype(np.int64)), pa.array(rest[kept])]
+        rarest = pa.StructArray.from_arrays(values, ["shingle", "rest"])
+        sketch = pa.FixedSizeListArray.from_arrays(
+            pa.array(_parities(shingles, shared.value, len(texts))), _SKETCH_BITS // 64
+        )
+        return pa.StructArray.from_arrays(
+            [
+                pa.array(total),
+                sketch.cast(pa.list_(pa.int64())),
+                pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), rarest),
+            ],
+            ["total", "sketch", "rarest"],
+        )
 
-    @F.arrow_udf("array<struct<shingle: long, rest: double, total: double>>")
+    @F.arrow_udf("struct<total: double, sketch: array<long>, rarest: array<struct<shingle: long, rest: double>>>")
     def rarest(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return over_text_slices(texts, each)
 
@@ -282,7 +307,8 @@ def _unled_candidates(members: DataFrame, labels: DataFrame, texts: DataFrame, r
     several = labelled.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high"))
     open_nodes = labelled.join(several.where("low < high"), "bucket", "left_semi")
     open_nodes = open_nodes.select("node", "label", "texts").distinct()
-    found = texts.join(open_nodes, "node").select("node", "label", "texts", F.inline(rarest("text")))
+    found = texts.join(open_nodes, "node").select("node", "label", "texts", rarest("text").alias("found"))
+    found = found.select("node", "label", "texts", "found.total", "found.sketch", F.inline("found.rarest"))
     found = stored(found, "rarest")
 
     several = found.groupBy("shingle").agg(
@@ -300,8 +326,11 @@ def _unled_candidates(members: DataFrame, labels: DataFrame, texts: DataFrame, r
     heavier = found.select(
         "shingle",
         F.explode(both).alias("large"),
-        *(F.col(c).alias(f"leader_{c}") for c in ("node", "label", "rest", "total")),
+        *(F.col(c).alias(f"leader_{c}") for c in ("node", "label", "rest", "total", "sketch")),
     )
+    # How much the texts of a pair may differ, and how much they do at least.
+    allowed = (1 - 2 * share) * (F.col("total") + F.col("leader_total"))
+    bits = [F.bit_count(F.col("sketch")[i].bitwiseXOR(F.col("leader_sketch")[i])) for i in range(_SKETCH_BITS // 64)]
     similar = (
         (F.col("label") != F.col("leader_label"))
         & (
@@ -309,6 +338,7 @@ def _unled_candidates(members: DataFrame, labels: DataFrame, texts: DataFrame, r
             | (F.col("total") == F.col("leader_total")) & (F.col("node") < F.col("leader_node"))
         )
         & (F.least("rest", "leader_rest") >= share * (F.col("total") + F.col("leader_total")))
+        & (sum(bits[1:], bits[0]) <= allowed)
     )
     pairs = lighter.join(heavier, ["shingle", "large"]).where(similar)
     return pairs.select("node", F.col("leader_node").alias("leader"), "label", "leader_label").distinct()
@@ -339,6 +369,11 @@ def connected_components(links: DataFrame) -> DataFrame:
             return labels
 
 
+def text_digest(text: F.Column) -> F.Column:
+    """128 bits, so that no two of many billions of texts share one by chance."""
+    return F.unhex(F.md5(text))
+
+
 def find_near_copies(docs: DataFrame) -> DataFrame:
     """The class of near copies of each document (doc_id, text), one row each:
     ``doc_id``; ``class_id``, the smallest id in the class; ``class_size``; and
@@ -352,7 +387,7 @@ def find_near_copies(docs: DataFrame) -> DataFrame:
     texts_with, total = frequencies(docs)
     weights = context.broadcast(inverse_frequencies(texts_with, total))
     text = F.coalesce("text", F.lit(""))
-    rows = docs.select("doc_id", F.xxhash64(text).alias("node"), text.alias("text"))
+    rows = docs.select("doc_id", text_digest(text).alias("node"), text.alias("text"))
     signed = stored(rows.select("doc_id", "node", _bands(weights)("text").alias("bands")), "samples")
     members = _buckets(signed.dropDuplicates(["node"]))
     pairs = stored(_candidates(members), "pairs")
@@ -376,11 +411,12 @@ def find_near_copies(docs: DataFrame) -> DataFrame:
 
     classes = signed.select("doc_id", "node").join(labels, "node", "left")
     classes = classes.withColumn("label", F.coalesce("label", "node")).join(joined, "label", "left")
-    classes = classes.withColumn("label", F.coalesce("joined", "label"))
+    classes = stored(classes.select("doc_id", "node", F.coalesce("joined", "label").alias("label")), "classes")
     groups = classes.groupBy("label").agg(
         F.min("doc_id").alias("class_id"), F.count("*").alias("class_size")
     )
-    return classes.join(groups, "label").select("doc_id", "class_id", "class_size", "node")
+    joined = join_counted(classes, stored(groups, "groups"), ["label"], "class_size")
+    return joined.select("doc_id", "class_id", "class_size", "node")
 
 
 def near_copies_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -393,5 +429,5 @@ def drop_near_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each class of near copies, that of the smallest id."""
     found = find_near_copies(docs)
     kept = found.where(F.col("doc_id").eqNullSafe(F.col("class_id")))
-    digest = F.xxhash64(F.coalesce("text", F.lit("")))
+    digest = text_digest(F.coalesce("text", F.lit("")))
     return only_kept(docs, digest, kept.select("doc_id", F.col("node").alias("digest")))
