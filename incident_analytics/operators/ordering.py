@@ -83,3 +83,25 @@ def with_running_max_before(
         .withColumn(name, F.greatest("_carry", "_inside"))
         .drop("_part", "_idx", "_carry", "_inside")
     )
+
+
+def with_running_sum_before(
+    df: DataFrame,
+    order: list[Column | str],
+    value: str,
+    name: str,
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Adds ``name`` = the sum of ``value`` over the rows strictly earlier in ``order``
+    (0 for the first row)."""
+    ranged = range_numbered(df, order, num_partitions)
+    sums = ranged.groupBy("_part").agg(F.sum(value).alias("_psum"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    carried = sums.select("_part", F.coalesce(F.sum("_psum").over(before), F.lit(0)).alias("_carry"))
+    inside = Window.partitionBy("_part").orderBy("_idx").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        ranged.withColumn("_inside", F.coalesce(F.sum(value).over(inside), F.lit(0)))
+        .join(F.broadcast(carried), "_part")
+        .withColumn(name, F.col("_carry") + F.col("_inside"))
+        .drop("_part", "_idx", "_carry", "_inside")
+    )
