@@ -63,33 +63,3 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select and cast ``df`` to ``schema``'s columns, in its order."""
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-
-
-def read_raw_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
-    """A header CSV export read entirely as text, plus its line order.
-
-    Every column stays a string (so ZIP codes keep leading zeros); doubled
-    quotes inside quoted fields are honoured.  ``src_order`` rises with the
-    position in the file, and over several files with their paths; it has gaps.
-    ``multi_line`` allows quoted newlines but stops Spark from splitting a file
-    across tasks.
-    """
-    lines = (
-        spark.read.option("header", True)
-        .option("escape", '"')
-        .option("inferSchema", False)
-        .option("multiLine", multi_line)
-        .csv(path)
-    )
-    split = F.struct("_metadata.file_path", "_metadata.file_block_start")
-    # One entry for each piece of a file that a task reads.
-    splits = sorted(tuple(r[0]) for r in lines.select(split).distinct().collect())
-    places = spark.createDataFrame([(*s, i) for i, s in enumerate(splits)], "_file string, _block long, _place long")
-    rows = lines.select(
-        "*",
-        F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1).alias("_row"),
-    ).join(F.broadcast(places), ["_file", "_block"])
-    order = F.shiftleft("_place", 33) + F.col("_row")
-    return rows.select(order.alias("src_order"), *[F.col(f"`{c}`") for c in lines.columns])

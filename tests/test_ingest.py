@@ -13,7 +13,8 @@ from incident_analytics.plans import ingest as I
 from incident_analytics.plans.crash_export import keep_first_report
 from incident_analytics.sources.raw_reports import MissingColumnsError
 from incident_analytics.sources.store import BatchAlreadyLoaded, TableStore
-from incident_analytics.sources.tables import ACCIDENTS_SCHEMA, WEATHER_SCHEMA, read_raw_csv, read_table
+from incident_analytics.sources.csv_files import read_raw_csv
+from incident_analytics.sources.tables import ACCIDENTS_SCHEMA, WEATHER_SCHEMA, read_table
 from incident_analytics.streaming import crash_stream
 from incident_analytics.session import fresh_folder
 from tests.conftest import assert_same_rows, data_root
