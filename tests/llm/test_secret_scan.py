@@ -2,7 +2,13 @@ import random
 
 from pyspark.sql import functions as F
 
-from incident_analytics.llm.secret_scan import find_candidates, score_candidates
+from incident_analytics.llm.secret_scan import (
+    find_candidates,
+    label_by_rules,
+    score_candidates,
+    secret_scan_job,
+)
+from tests.conftest import sf_dir
 
 # All keys and part numbers are made up for the tests.
 PICK = random.Random(2)
@@ -60,3 +66,30 @@ def test_tells_secrets_from_other_candidates(spark):
     assert all((r.score > 0.5) == (r.doc_id % 2 == 0) for r in rows)
     assert {r.score for r in score_candidates(found, labels.limit(0)).collect()} == {0.0}
     assert {r.score for r in score_candidates(found, labels.where("secret")).collect()} == {1.0}
+
+
+def test_rules_and_scores_agree_on_values_after_names(spark):
+    """All passwords and keys are made up for the test."""
+    word = lambda: "".join(PICK.choice("abcdefghkmnopqrstuvw") for _ in range(7))
+    secret = ["secret: {}", "passwd={}", 'api_key = "{}"', "pwd: {}", "the token {} works"]
+    prose = ["the key {} of it", "a secret {} was told", "one token {} more", "see part {} now"]
+    rows = []
+    for i in range(900):
+        kind = i % 9
+        value = key() if kind in (4, 8) else word()
+        rows.append((i, (secret + prose)[kind].format(value), "a"))
+    docs = spark.createDataFrame(rows + rows[:9], "doc_id long, text string, path string")
+    found = find_candidates(docs.selectExpr("*", "1 AS score", "'x' AS candidate"))
+    found = found.withColumn("labelled", label_by_rules(found))
+    labels = found.where("doc_id < 600").select("doc_id", "start", F.col("labelled").alias("secret"))
+    scored = score_candidates(found, labels).collect()
+    assert len({r.doc_id for r in scored}) == 900 and len(scored) > 900
+    assert all(r.labelled == (r.doc_id % 9 < 5) for r in scored)
+    tested = [r for r in scored if r.doc_id >= 600]
+    assert sum((r.score >= 0.5) == r.labelled for r in tested) / len(tested) > 0.95
+
+
+def test_held_out_candidates_of_stored_documents(spark):
+    rows = [r for r in secret_scan_job(spark, sf_dir("0.1")).collect() if r.held_out]
+    assert any(r.labelled for r in rows)
+    assert sum(r.secret == r.labelled for r in rows) / len(rows) > 0.9
