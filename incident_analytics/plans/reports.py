@@ -425,6 +425,36 @@ def zip_top_per_borough_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return zip_top_per_borough(_accidents(spark, data_dir))
 
 
+ZIP_MONTH_HOTSPOTS_SQL = f"""
+WITH g AS (
+  SELECT borough, CAST(year(crash_date) AS INTEGER) AS year, CAST(month(crash_date) AS INTEGER) AS month,
+         zip_code, count(*) AS total_accidents, {_S} AS serious_accidents
+  FROM crash_records WHERE borough IS NOT NULL AND zip_code IS NOT NULL GROUP BY 1, 2, 3, 4)
+SELECT *, CAST(row_number() OVER (PARTITION BY borough, year, month
+         ORDER BY serious_accidents DESC, total_accidents DESC, zip_code) AS INTEGER) AS rank FROM g
+"""
+
+
+def zip_month_hotspots(accidents: DataFrame) -> DataFrame:
+    """The ZIP codes of each borough, ranked month by month by serious, then all crashes
+    (ties by ZIP), to follow how hotspots move.  ZIPs without crashes in a month have no row."""
+    g = _counts(
+        accidents.where(F.col("borough").isNotNull() & F.col("zip_code").isNotNull()),
+        "borough",
+        F.year("crash_date").alias("year"),
+        F.month("crash_date").alias("month"),
+        "zip_code",
+    )
+    w = Window.partitionBy("borough", "year", "month").orderBy(
+        F.desc("serious_accidents"), F.desc("total_accidents"), "zip_code"
+    )
+    return g.withColumn("rank", F.row_number().over(w))
+
+
+def zip_month_hotspots_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return zip_month_hotspots(_accidents(spark, data_dir))
+
+
 # --- time patterns ---------------------------------------------------------------------
 
 ROLLING_SERIOUS_7D_SQL = """

@@ -22,6 +22,7 @@ CASES = [
     (R.grid_cell_hotspots_job, R.GRID_CELL_HOTSPOTS_SQL),
     (R.street_hotspots_job, R.STREET_HOTSPOTS_SQL),
     (R.zip_top_per_borough_job, R.ZIP_TOP_PER_BOROUGH_SQL),
+    (R.zip_month_hotspots_job, R.ZIP_MONTH_HOTSPOTS_SQL),
     (R.rolling_serious_7d_job, R.ROLLING_SERIOUS_7D_SQL),
     (R.monthly_yoy_job, R.MONTHLY_YOY_SQL),
     (R.hour_weekday_matrix_job, R.HOUR_WEEKDAY_MATRIX_SQL),
@@ -37,10 +38,21 @@ CASES = [
     (R.injury_rate_by_road_class_job, R.INJURY_RATE_BY_ROAD_CLASS_SQL),
 ]
 
+# Reports whose rows come in a fixed order.
+ORDERED = {
+    R.borough_hour_hotspots_job,
+    R.borough_severity_job,
+    R.weekday_severity_job,
+    R.monthly_trend_job,
+    R.hourly_counts_job,
+    R.borough_serious_rate_job,
+    R.severity_by_weather_job,
+}
+
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_report_matches_sql(spark, mid_dir, job, sql):
-    assert_same_rows(job(spark, mid_dir), mid_dir, sql)
+    assert_same_rows(job(spark, mid_dir), mid_dir, sql, ordered=job in ORDERED)
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
