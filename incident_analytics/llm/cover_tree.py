@@ -49,6 +49,7 @@ class CoverTree:
         self.start, self.end = np.array(self.start, np.int64), np.array(self.end, np.int64)
         self.radius = np.array(self.radius)
         self.centre = self.order[self.start] if len(members) else self.start
+        self.single = self.end - self.start == 1
         self.leaf = np.array([not c for c in self.children], bool)
         self.children = [np.array(c, np.int64) for c in self.children]
 
@@ -110,16 +111,49 @@ class Links:
                 continue
             left = left if len(left) else np.array([i])
             right = right if len(right) else np.array([j])
-            for at in range(0, len(left), _CHUNK):
-                waiting += self._children(one, left[at : at + _CHUNK], two, right[at if same else 0 :], same)
+            # Nodes of one vector are most of all where vectors are far apart.
+            single, wide = left[a.single[left]], left[~a.single[left]]
+            other_single, other_wide = right[b.single[right]], right[~b.single[right]]
+            self._single_pairs(one, single, two, other_single, same)
+            for at in range(0, len(wide), _CHUNK):
+                part = wide[at : at + _CHUNK]
+                waiting += self._children(one, part, two, other_wide[at if same else 0 :], same)
+                waiting += self._children(one, part, two, other_single, False)
+            for at in range(0, 0 if same else len(other_wide), _CHUNK):
+                found = self._children(two, other_wide[at : at + _CHUNK], one, single, False)
+                waiting += [(ours, theirs) for theirs, ours in found]
         for sums in {id(one): one, id(two): two}.values():
             self.counts[sums.tree.order] += sums.links()
             self._join(*sums.joined())
 
+    def _single_pairs(self, one, left, two, right, same) -> None:
+        """Links nodes of one vector each; if both sides are the ``same``, each pair once."""
+        ours, theirs = one.tree.centre[left], two.tree.centre[right]
+        for at in range(0, len(left) if len(right) else 0, _CHUNK):
+            first = at if same else 0
+            part, others = ours[at : at + _CHUNK], theirs[first:]
+            linked = self.vectors[part] @ self.vectors[others].T >= self.min_cosine
+            if same:
+                linked = np.triu(linked, 1)
+            rows = np.flatnonzero(linked.any(axis=1))
+            if not len(rows):
+                continue
+            # Sums of whole numbers below 2**53 are exact in doubles.
+            linked, part = linked[rows], part[rows]
+            links = linked.astype(np.float64)
+            self.counts[part] += (links @ self.copies[others]).astype(np.int64)
+            self.counts[others] += (self.copies[part] @ links).astype(np.int64)
+            # One link of each vector joins most of a dense group; the rest is looked at then.
+            self._join(part, others[linked.argmax(axis=1)])
+            i, j = np.nonzero(linked & (self.label[part][:, None] != self.label[others]))
+            self._join(part[i], others[j])
+
     def _children(self, one, left, two, right, same) -> list[tuple[int, int]]:
         """Settles the pairs of nodes that are linked as a whole or not at all, and gives
         those to look into.  If both sides are the ``same``, the ``right`` nodes begin
         with those on the left, and each pair is taken once."""
+        if not len(left) or not len(right):
+            return []
         a, b = one.tree, two.tree
         cosines = self.vectors[a.centre[left]] @ self.vectors[b.centre[right]].T
         if same:
@@ -144,10 +178,13 @@ class Links:
             two.extra[right] += one.weight[left] @ whole
         i, j = left[rows], right[columns]
         leaves = a.leaf[i] & b.leaf[j] & ~(same & (i == j))
-        # All leaves that can have links with one leaf are compared with it at once.
-        found, first = np.unique(i[leaves], return_index=True)
-        for node, others in zip(found.tolist(), np.split(j[leaves], first[1:])):
-            self._compare(a.order[a.start[node] : a.end[node]], b.members(others), False)
+        # All leaves that can have links with one leaf of the shorter side are compared at once.
+        sides = [(i[leaves], a), (j[leaves], b)]
+        (some, x), (others, y) = sides if len(left) <= len(right) else sides[::-1]
+        order = np.argsort(some, kind="stable")
+        found, first = np.unique(some[order], return_index=True)
+        for node, near_ones in zip(found.tolist(), np.split(others[order], first[1:])):
+            self._compare(x.order[x.start[node] : x.end[node]], y.members(near_ones), False)
         return list(zip(i[~leaves].tolist(), j[~leaves].tolist()))
 
     def _compare(self, one: np.ndarray, two: np.ndarray, same: bool) -> None:
