@@ -1,13 +1,14 @@
 """Token ids of a document collection as compact binary files.
 
 The ids are written with one canonical Huffman code for the whole collection, made
-from global counts and limited to 16 bits, so that a table of 65,536 entries decodes a
-symbol in one step.  The files hold independent blocks of whole documents in the
+from global counts and limited in length, so that one table decodes a symbol in one
+step: 16 bits, and a few more for vocabularies of over 65,536 ids.  The files hold independent blocks of whole documents in the
 order of their ids.  A block stores the bit offset of every 256th id; a reader starts
 at all of these at once.
 
-Format: the folder ``blocks`` has Parquet rows (part, first_doc, docs, sizes,
-checkpoints, bits), the folder ``code`` one row with the code length of each id.
+Format: the folder ``blocks`` has Parquet rows (part, first_row, docs, sizes,
+checkpoints, bits), the folder ``code`` one row with the code length of each id.  A
+block's ``first_row`` is the number of documents before it in its part.
 Parquet is only the container, so that any file system that Spark reaches will do.
 """
 
@@ -31,14 +32,15 @@ from incident_analytics.session import fresh_folder
 
 #: Id that ends every document.
 END = 0
+#: Longest code of an ordinary vocabulary.
 MAX_BITS = 16
 CHECKPOINT_IDS = 256
 #: A block is closed at this many ids.
 BLOCK_IDS = 1 << 18
 
-_RAW = "part int, first_doc long, docs array<long>, sizes array<int>, ids binary"
+_RAW = "part int, first_row long, docs array<long>, sizes array<int>, ids binary"
 _CODED = (
-    "part int, first_doc long, docs array<long>, sizes array<int>, "
+    "part int, first_row long, docs array<long>, sizes array<int>, "
     "checkpoints array<long>, bits binary"
 )
 
@@ -62,19 +64,23 @@ def word_encoder(path: str) -> WordEncoder:
     return WordEncoder(encode)
 
 
+def longest_code(symbols: int) -> int:
+    """The limit for so many symbols: ``MAX_BITS``, or if these are too few, one bit more
+    than codes of equal length need."""
+    return MAX_BITS if symbols <= 1 << MAX_BITS else (symbols - 1).bit_length() + 1
+
+
 def code_lengths(counts: np.ndarray) -> np.ndarray:
-    """Bits of each symbol in an optimal prefix code of at most ``MAX_BITS`` bits, by
-    package-merge; 0 for symbols that do not occur."""
+    """Bits of each symbol in an optimal prefix code of limited length, by package-merge;
+    0 for symbols that do not occur."""
     used = np.flatnonzero(counts)
-    if len(used) > 1 << MAX_BITS:
-        raise ValueError(f"{len(used)} symbols do not fit a code of {MAX_BITS} bits")
     lengths = np.zeros(len(counts), np.uint8)
     if len(used) < 2:
         lengths[used] = 1
         return lengths
     used = used[np.argsort(counts[used], kind="stable")]
     weights, merged, single = counts[used].astype(np.int64), np.zeros(0, np.int64), []
-    for _ in range(MAX_BITS):
+    for _ in range(longest_code(len(used))):
         pairs = merged[: len(merged) // 2 * 2].reshape(-1, 2).sum(axis=1)
         both = np.concatenate([weights, pairs])
         order = np.argsort(both, kind="stable")
@@ -95,12 +101,13 @@ class Code:
         used = np.flatnonzero(lengths)
         order = used[np.argsort(lengths[used], kind="stable")]
         self.lengths = lengths.astype(np.int64)
-        sizes = np.int64(1) << (MAX_BITS - self.lengths[order])
+        self.bits = longest_code(len(used))
+        sizes = np.int64(1) << (self.bits - self.lengths[order])
         begins = np.cumsum(sizes) - sizes
         self.codes = np.zeros(len(lengths), np.uint64)
-        self.codes[order] = begins >> (MAX_BITS - self.lengths[order])
-        #: The symbol that begins with each sequence of 16 bits.
-        self.table = np.zeros(1 << MAX_BITS, np.int32)
+        self.codes[order] = begins >> (self.bits - self.lengths[order])
+        #: The symbol that begins with each sequence of ``bits`` bits.
+        self.table = np.zeros(1 << self.bits, np.int32)
         self.table[: sizes.sum()] = np.repeat(order, sizes)
 
     def encode(self, ids: np.ndarray) -> tuple[np.ndarray, bytes]:
@@ -133,7 +140,7 @@ class Code:
             cell, shift = np.minimum(at >> 6, last), (at & 63).astype(np.uint64)
             both = cells[cell] << shift
             both |= (cells[cell + 1] >> np.uint64(1)) >> (np.uint64(63) - shift)
-            out[i] = self.table[(both >> np.uint64(64 - MAX_BITS)).astype(np.int64)]
+            out[i] = self.table[(both >> np.uint64(64 - self.bits)).astype(np.int64)]
             at = at + self.lengths[out[i]]
         return out.T.ravel()[:count]
 
@@ -141,14 +148,14 @@ class Code:
 def _blocks_of_ids(path: str):
     """Task function: rows (part, doc_id, packed text) in order, to blocks of raw ids."""
 
-    def block(part: int, docs: list, sizes: list, ids: list) -> pa.RecordBatch:
+    def block(part: int, first: int, docs: list, sizes: list, ids: list) -> pa.RecordBatch:
         raw = zstandard.ZstdCompressor(1).compress(np.concatenate(ids).astype(np.uint32).tobytes())
-        row = {"part": part, "first_doc": docs[0], "docs": docs, "sizes": sizes, "ids": raw}
+        row = {"part": part, "first_row": first, "docs": docs, "sizes": sizes, "ids": raw}
         return pa.RecordBatch.from_pylist([row], _arrow_schema("ids"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = word_encoder(path)
-        part, docs, sizes, ids, total = None, [], [], [], 0
+        part, first, docs, sizes, ids, total = None, 0, [], [], [], 0
         for batch in batches:
             names, parts = batch.column(1).to_pylist(), batch.column(0).to_pylist()
             texts, done = pa.array(map(unpack, batch.column(2).to_pylist()), pa.large_string()), 0
@@ -156,7 +163,8 @@ def _blocks_of_ids(path: str):
                 found, ends = words.encode(piece)
                 for i in range(len(piece)):
                     if docs and (total >= BLOCK_IDS or parts[done] != part):
-                        yield block(part, docs, sizes, ids)
+                        yield block(part, first, docs, sizes, ids)
+                        first = first + len(docs) if parts[done] == part else 0
                         docs, sizes, ids, total = [], [], [], 0
                     part = parts[done]
                     own = np.append(found[ends[i] : ends[i + 1]], END)
@@ -166,7 +174,7 @@ def _blocks_of_ids(path: str):
                     total += len(own)
                     done += 1
         if docs:
-            yield block(part, docs, sizes, ids)
+            yield block(part, first, docs, sizes, ids)
 
     return run
 
@@ -176,7 +184,7 @@ def _arrow_schema(*last: str) -> pa.Schema:
     return pa.schema(
         [
             ("part", pa.int32()),
-            ("first_doc", pa.int64()),
+            ("first_row", pa.int64()),
             ("docs", pa.list_(pa.int64())),
             ("sizes", pa.list_(pa.int32())),
             *((name, kinds[name]) for name in last),
@@ -209,13 +217,16 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, partitions:
     spark = docs.sparkSession
     shares = [i / partitions for i in range(1, partitions)]
     ids = docs.select(F.col("doc_id").cast("long").alias("doc_id"))
-    bounds = sorted(set(ids.approxQuantile("doc_id", shares, 0.2 / partitions))) if shares else []
-    below = F.aggregate(
-        F.array(*map(F.lit, [int(b) for b in bounds])).cast("array<long>"),
-        F.lit(0),
-        lambda n, bound: n + (F.coalesce("doc_id", F.lit((1 << 63) - 1)) > bound).cast("int"),
-    )
-    rows = docs.select(below.alias("part"), F.col("doc_id").cast("long").alias("doc_id"), pack("text").alias("text"))
+    found = ids.approxQuantile("doc_id", shares, 0.2 / partitions) if shares else []
+    bounds = np.array(sorted({int(b) for b in found}), np.int64)
+
+    @F.arrow_udf("int")
+    def part_of(doc_ids: pa.Array) -> pa.Array:
+        known = doc_ids.fill_null((1 << 63) - 1).to_numpy(zero_copy_only=False)
+        return pa.array(np.searchsorted(bounds, known), pa.int32())
+
+    doc_id = F.col("doc_id").cast("long")
+    rows = docs.select(part_of(doc_id).alias("part"), doc_id.alias("doc_id"), pack("text").alias("text"))
     rows = rows.repartitionById(partitions, F.col("part"))
     rows = rows.sortWithinPartitions("part", F.col("doc_id").asc_nulls_last())
     blocks = stored(rows.mapInArrow(_blocks_of_ids(tokenizer), _RAW), "token-ids")
@@ -244,21 +255,22 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, partitions:
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The documents in ``folder``: part, doc_id, n_tokens, and their ids as bytes,
-    little-endian unsigned 32-bit integers."""
+    """The documents in ``folder``: part, place in the part (from 0), doc_id, n_tokens, and
+    their ids as bytes, little-endian unsigned 32-bit integers."""
     lengths = spark.read.parquet(f"{folder}/code").head()[0]
     shared = spark.sparkContext.broadcast(Code(np.array(lengths, np.uint8)))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                part, docs, sizes, checkpoints, bits = (batch.column(c)[i] for c in range(5))
+                part, first, docs, sizes, checkpoints, bits = (batch.column(c)[i] for c in range(6))
                 ends = np.cumsum(sizes.values.to_numpy())
                 at = checkpoints.values.to_numpy()
                 ids = shared.value.decode(at, bits.as_py(), int(ends[-1])).astype("<u4")
                 yield pa.RecordBatch.from_pydict(
                     {
                         "part": pa.array([part.as_py()] * len(ends), pa.int32()),
+                        "place": np.arange(len(ends)) + first.as_py(),
                         "doc_id": docs.values,
                         "n_tokens": pa.array(np.diff(ends, prepend=0), pa.int64()),
                         "ids": pa.array([x.tobytes() for x in np.split(ids, ends[:-1])], pa.binary()),
@@ -266,18 +278,18 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                 )
 
     blocks = spark.read.parquet(f"{folder}/blocks")
-    return blocks.select("part", "docs", "sizes", "checkpoints", "bits").mapInArrow(
-        read, "part int, doc_id long, n_tokens long, ids binary"
+    return blocks.select("part", "first_row", "docs", "sizes", "checkpoints", "bits").mapInArrow(
+        read, "part int, place long, doc_id long, n_tokens long, ids binary"
     )
 
 
 def token_positions(tokens: DataFrame) -> DataFrame:
     """Adds ``start``, the number of ids of all documents before, to rows of (part,
-    doc_id, n_tokens); there is one part for each file."""
+    place, n_tokens); there is one part for each file."""
     parts = tokens.groupBy("part").agg(F.sum("n_tokens").alias("n"))
     before = W.orderBy("part").rowsBetween(W.unboundedPreceding, -1)
     parts = parts.select("part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
-    inside = W.partitionBy("part").orderBy(F.col("doc_id").asc_nulls_last())
+    inside = W.partitionBy("part").orderBy("place")
     inside = inside.rowsBetween(W.unboundedPreceding, -1)
     own = F.coalesce(F.sum("n_tokens").over(inside), F.lit(0))
     return tokens.withColumn("start", own).join(parts, "part").withColumn("start", F.col("start") + F.col("offset"))
@@ -291,5 +303,5 @@ def token_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
     files = int(spark.conf.get("spark.sql.shuffle.partitions"))
     write_token_files(docs, os.path.join(vocabulary_folder(), "byte_bpe_50k.json"), folder, files)
     tokens = read_token_files(spark, folder)
-    sums = stored(tokens.select("part", "doc_id", "n_tokens", F.crc32("ids").alias("ids_crc32")), "checksums")
+    sums = stored(tokens.select("part", "place", "doc_id", "n_tokens", F.crc32("ids").alias("ids_crc32")), "checksums")
     return token_positions(sums).select("doc_id", "start", "n_tokens", "ids_crc32")

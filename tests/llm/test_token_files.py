@@ -43,6 +43,27 @@ def test_codes_round_trip_and_respect_the_limit():
             assert (code.decode(*code.encode(ids), size) == ids).all()
 
 
+def test_large_vocabularies_round_trip():
+    random = np.random.default_rng(2)
+    counts = random.zipf(1.3, 100_000).clip(max=1 << 40)
+    code = Code(code_lengths(counts))
+    ids = np.concatenate([random.permutation(100_000), random.integers(0, 50, 1000)])
+    assert (code.decode(*code.encode(ids), len(ids)) == ids).all()
+
+
+def test_rows_that_share_an_id_keep_their_own_start(spark, monkeypatch):
+    monkeypatch.setattr(token_files, "BLOCK_IDS", 20)
+    docs = [(i % 3, "word " * i) for i in range(40)]
+    table = spark.createDataFrame(docs, "doc_id long, text string").repartition(4)
+    folder = fresh_folder(spark, "test-tokens")
+    write_token_files(table, PATH, folder, 3)
+    rows = sorted(token_positions(read_token_files(spark, folder)).collect(), key=lambda r: r.start)
+    assert [r.doc_id for r in rows] == sorted(d for d, _ in docs)
+    # The starts follow the order in which the documents lie in the files.
+    assert [(r.part, r.place) for r in rows] == sorted((r.part, r.place) for r in rows)
+    assert [r.start for r in rows] == [0, *np.cumsum([r.n_tokens for r in rows])[:-1]]
+
+
 def test_small_rows_match_the_library(spark, monkeypatch):
     monkeypatch.setattr(token_files, "BLOCK_IDS", 50)
     docs = [(9, "größe's <|endoftext|> 12"), (2, None), (5, ""), (7, " a\n\n b"), (1, "x y " * 30_000), (None, "last")]
