@@ -5,7 +5,7 @@ and sorted by the SHA-256 digest of the text without white space.  A new batch i
 reduced to its digests, grouped, and matched with the index by sort-merge joins;
 texts that the index lacks are appended.  Only digests and ids are shuffled.  Equal
 texts are combined within each task first, so that a text with very many copies
-costs one row per task.
+costs one row per task; its copies then learn their group where they lie.
 """
 
 from __future__ import annotations
@@ -15,19 +15,26 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from incident_analytics.llm.tables import only_kept, stored
+from incident_analytics.llm.tables import join_counted, only_kept, stored
 from incident_analytics.session import fresh_folder
 
 #: White space that does not count when texts are compared.
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
+#: Fewest buckets of an index, and the texts that one should hold.
 BUCKETS = 64
+BUCKET_TEXTS = 4_000_000
+
+
+def bucket_count(texts: int) -> int:
+    """Buckets of an index that will hold about this many ``texts``."""
+    return max(BUCKETS, -(-texts // BUCKET_TEXTS))
 
 
 class DigestIndex:
     """The index in ``folder``, which is created if it is new.
 
-    ``buckets`` must be what the folder was created with; choose it so that one
-    bucket of the finished index fits a task.
+    ``buckets`` must be what the folder was created with; ``bucket_count`` gives it for
+    the number of texts that the finished index will hold.
     """
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int = BUCKETS):
@@ -82,7 +89,8 @@ def find_copies(docs: DataFrame, index: DigestIndex) -> DataFrame:
     )
     index.add(groups)
     known = groups.select("digest", "group_size").hint("merge").join(index.read(), "digest")
-    return digests.join(known, "digest").select(
+    known = stored(known, "text-groups")
+    return join_counted(digests, known, ["digest"], "group_size").select(
         "doc_id",
         "keep_id",
         "group_size",
@@ -101,4 +109,5 @@ def drop_copies(docs: DataFrame, index: DigestIndex) -> DataFrame:
 def exact_copies_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of equal texts, found by loading a new digest index."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    return find_copies(docs, DigestIndex(spark, fresh_folder(spark, "digest-index")))
+    index = DigestIndex(spark, fresh_folder(spark, "digest-index"), bucket_count(docs.count()))
+    return find_copies(docs, index)

@@ -105,7 +105,7 @@ def train(docs: DataFrame, labels: DataFrame) -> np.ndarray:
     labels = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).dropna()
     share = min(1.0, MAX_TRAINING_ROWS / max(labels.count(), 1))
     order = F.xxhash64("doc_id")
-    chosen = labels.where(F.pmod(order, F.lit(1 << 20)) < int(share * (1 << 20)))
+    chosen = labels.where(F.pmod(order, F.lit(1 << 62)) < F.lit(int(share * (1 << 62))))
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     rows = texts.select(order.alias("order"), "toxic", _features("text").alias("slots"))
     found = rows.repartition(1).mapInArrow(_fit, "slot int, weight double").collect()
