@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from incident_analytics.llm.byte_bpe import coder, read_ranks, vocabulary_folder
 from incident_analytics.llm.decontaminate import drop_contaminated
-from incident_analytics.llm.exact_dedup import DigestIndex, drop_copies
+from incident_analytics.llm.exact_dedup import DigestIndex, bucket_count, drop_copies
 from incident_analytics.llm.near_dedup import drop_near_copies
 from incident_analytics.llm.tables import stored
 from incident_analytics.llm.toxicity import drop_toxic
@@ -30,7 +30,8 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 def remove_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each text, white space aside."""
-    return drop_copies(docs, DigestIndex(spark, fresh_folder(spark, "digest-index")))
+    index = DigestIndex(spark, fresh_folder(spark, "digest-index"), bucket_count(docs.count()))
+    return drop_copies(docs, index)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
