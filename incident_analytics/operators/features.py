@@ -30,8 +30,8 @@ def time_features(df: DataFrame, ts: str = "crash_datetime") -> DataFrame:
     )
 
 
-def model_input(accidents: DataFrame) -> DataFrame:
-    """Labelled crashes with the columns the models read."""
+def model_input(accidents: DataFrame, *more: str) -> DataFrame:
+    """Labelled crashes with the columns the models read, and any ``more`` columns."""
     return accidents.where(F.col("severity").isNotNull()).select(
         "accident_id",
         "crash_datetime",
@@ -42,14 +42,16 @@ def model_input(accidents: DataFrame) -> DataFrame:
         "num_injuries",
         "num_deaths",
         "severity",
+        *more,
     )
 
 
-def feature_table(accidents: DataFrame) -> DataFrame:
+def feature_table(accidents: DataFrame, *more: str) -> DataFrame:
     """One row per labelled crash with a time and coordinates: location and
     time features, categories with null as ``Unknown``, and the label.
-    Casualty counts define the label, so they are not features."""
-    rows = model_input(accidents).where(
+    Casualty counts define the label, so they are not features.  ``more`` columns are
+    carried along."""
+    rows = model_input(accidents, *more).where(
         F.col("crash_datetime").isNotNull()
         & F.col("latitude").isNotNull()
         & F.col("longitude").isNotNull()
@@ -66,6 +68,7 @@ def feature_table(accidents: DataFrame) -> DataFrame:
         F.coalesce("borough", F.lit(UNKNOWN)).alias("borough"),
         F.coalesce("zip_code", F.lit(UNKNOWN)).alias("zip_code"),
         "severity",
+        *more,
     )
 
 
@@ -142,9 +145,9 @@ def category_slots(rows: DataFrame, indexers) -> DataFrame:
     return out
 
 
-def assemble(rows: DataFrame, indexers) -> DataFrame:
-    """Adds ``features``: six z-scores, then one indicator per training borough,
-    then one per training ZIP.  The indexers' extra unseen slot is the one the
+def assemble(rows: DataFrame, indexers, numeric=NUMERIC_FEATURES) -> DataFrame:
+    """Adds ``features``: the z-scores of the ``numeric`` columns, then one indicator per
+    training borough, then one per training ZIP, then those of further indexers.  The indexers' extra unseen slot is the one the
     encoder drops, so unseen values give all zeros."""
     indexed = index_categories(rows, indexers)
     cats = [m.getInputCol() for m in indexers]
@@ -156,14 +159,14 @@ def assemble(rows: DataFrame, indexers) -> DataFrame:
     )
     encoded = enc.fit(indexed).transform(indexed)
     va = VectorAssembler(
-        inputCols=[f"{c}_z" for c in NUMERIC_FEATURES] + [f"{c}_vec" for c in cats],
+        inputCols=[f"{c}_z" for c in numeric] + [f"{c}_vec" for c in cats],
         outputCol="features",
     )
     return va.transform(encoded)
 
 
-def feature_names(indexers) -> list[str]:
-    names = [f"{c}_z" for c in NUMERIC_FEATURES]
+def feature_names(indexers, numeric=NUMERIC_FEATURES) -> list[str]:
+    names = [f"{c}_z" for c in numeric]
     for m in indexers:
         names += [f"{m.getInputCol()}={label}" for label in m.labels]
     return names

@@ -46,8 +46,9 @@ def street_name(on_street, off_street):
     )
 
 
-def typed_lines(reports: DataFrame) -> DataFrame:
-    """Each normalized crash line with its typed values and validity.
+def typed_lines(reports: DataFrame, *more: str) -> DataFrame:
+    """Each normalized crash line with its typed values and validity, and ``more`` of its
+    text columns, in lower case.
 
     ``reports`` is the output of ``read_crash_reports``.  Counts and streets are
     typed lazily by the callers that need them (a count that is not a number
@@ -72,6 +73,7 @@ def typed_lines(reports: DataFrame) -> DataFrame:
         F.col("OFF_STREET_NAME").alias("off_street_name"),
         F.col("NUMBER_OF_PERSONS_INJURED").alias("injured_text"),
         F.col("NUMBER_OF_PERSONS_KILLED").alias("killed_text"),
+        *[F.col(c).alias(c.lower()) for c in more],
     ).select(
         "src_order",
         "collision_id",
@@ -88,6 +90,7 @@ def typed_lines(reports: DataFrame) -> DataFrame:
         "off_street_name",
         "injured_text",
         "killed_text",
+        *[c.lower() for c in more],
     )
 
 
@@ -102,9 +105,9 @@ def with_casualties(lines: DataFrame) -> DataFrame:
     )
 
 
-def typed_reports(raw: DataFrame) -> DataFrame:
+def typed_reports(raw: DataFrame, *more: str) -> DataFrame:
     """Raw export → normalized → typed lines with validity."""
-    return typed_lines(read_crash_reports(raw))
+    return typed_lines(read_crash_reports(raw, *more), *more)
 
 
 def valid_lines(raw: DataFrame) -> DataFrame:

@@ -27,6 +27,7 @@ from incident_analytics.functions.text import null_if_token
 from incident_analytics.operators.dedup import first_per_key
 from incident_analytics.operators.joins import join_dimension
 from incident_analytics.operators.ordering import with_running_max_before
+from incident_analytics.operators.sampling import exact_sample
 from incident_analytics.operators.validate import (
     failure_reason,
     street_name,
@@ -303,15 +304,27 @@ def keep_first_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return keep_first_report(_raw(spark, data_dir))
 
 
+def sample_crashes(raw: DataFrame, max_rows: int = 500_000, seed: int = 0) -> DataFrame:
+    """The first valid line of each crash, or a repeatable sample of exactly ``max_rows`` of
+    them when there are more, for trial loads and quick looks at a large export."""
+    firsts = keep_first_report(raw).select("collision_id", "src_order")
+    return exact_sample(firsts, max_rows, "collision_id", seed)
+
+
+def sample_crashes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sample_crashes(_raw(spark, data_dir))
+
+
 def first_valid_crashes(
-    raw: DataFrame, year_min: int | None = None, year_max: int | None = None
+    raw: DataFrame, year_min: int | None = None, year_max: int | None = None, more: tuple = ()
 ) -> DataFrame:
-    """The full first valid line per id (``accident_id``), typed and labelled.
+    """The full first valid line per id (``accident_id``), typed and labelled, with ``more``
+    text columns of the export.
 
     Counts are typed on every valid line before deduplication, so a bad count
     anywhere among valid lines stops the load."""
     valid = (
-        typed_reports(raw)
+        typed_reports(raw, *more)
         .where(F.col("reason").isNull())
         .where(year_bounds("crash_date", year_min, year_max))
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
@@ -11,8 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from incident_analytics.plans import models, reports
+from incident_analytics.plans.ingest import ACCIDENTS, INGEST_CRASHES_SQL, load_everything, store_over
 from incident_analytics.session import fresh_folder
-from incident_analytics.sources.tables import ACCIDENTS_SCHEMA, CRASH_RECORDS, conform, read_table
+from incident_analytics.sources.store import TableStore
+from incident_analytics.sources.tables import (
+    ACCIDENTS_SCHEMA,
+    CRASH_RECORDS,
+    CRASH_REPORTS,
+    WEATHER_READINGS,
+    conform,
+    read_table,
+)
 
 
 def _accidents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,6 +122,13 @@ HOTSPOT_REPORTS = {
     "zip_hotspots": reports.zip_hotspots,
     "monthly_trend": reports.monthly_trend,
 }
+_REPORTS_SQL = {
+    "borough_hour_hotspots": reports.BOROUGH_HOUR_HOTSPOTS_SQL,
+    "borough_severity": reports.BOROUGH_SEVERITY_SQL,
+    "weekday_severity": reports.WEEKDAY_SEVERITY_SQL,
+    "zip_hotspots": reports.ZIP_HOTSPOTS_SQL,
+    "monthly_trend": reports.MONTHLY_TREND_SQL,
+}
 
 
 def hotspot_reports(accidents: DataFrame, out_dir: str) -> DataFrame:
@@ -137,6 +154,53 @@ def hotspot_reports_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return hotspot_reports(_accidents(spark, data_dir), fresh_folder(spark, "hotspot-reports"))
 
 
+LOAD_AND_REPORT_SQL = f"""
+WITH accidents AS (SELECT * FROM crash_records UNION ALL SELECT * FROM ({INGEST_CRASHES_SQL})),
+results AS (
+  {" UNION ALL ".join(
+      f"SELECT '{name}' AS report, total_accidents, serious_accidents FROM ({sql})"
+      for name, sql in _REPORTS_SQL.items()
+  ).replace("crash_records", "accidents")})
+SELECT n.report, count(r.report) AS report_rows,
+       CAST(coalesce(sum(total_accidents), 0) AS BIGINT) AS total_accidents,
+       CAST(coalesce(sum(serious_accidents), 0) AS BIGINT) AS serious_accidents
+FROM (SELECT unnest({list(_REPORTS_SQL)}) AS report) n LEFT JOIN results r ON r.report = n.report
+GROUP BY n.report
+"""
+
+
+def load_and_report(
+    store: TableStore, feed: DataFrame, raw: DataFrame, batch_id: str, out_dir: str
+) -> DataFrame:
+    """From raw files to findings: loads the weather feed and the crash export, then writes
+    the five hotspot reports over all stored crashes below ``out_dir``.
+
+    Returns each report's number of rows and the crashes that they add up to."""
+    load_everything(store, feed, raw, batch_id)
+    hotspot_reports(store.read(ACCIDENTS), out_dir)
+    totals = ("total_accidents", "serious_accidents")
+    return reduce(
+        DataFrame.unionByName,
+        [
+            store.spark.read.parquet(f"{out_dir}/{name}").agg(
+                F.count(F.lit(1)).alias("report_rows"),
+                *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in totals],
+            ).select(F.lit(name).alias("report"), "report_rows", *totals)
+            for name in HOTSPOT_REPORTS
+        ],
+    )
+
+
+def load_and_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load_and_report(
+        store_over(spark, data_dir, "load-and-report"),
+        read_table(spark, data_dir, WEATHER_READINGS),
+        read_table(spark, data_dir, CRASH_REPORTS),
+        "initial",
+        fresh_folder(spark, "hotspot-reports"),
+    )
+
+
 def figure_data(accidents: DataFrame, num_trees: int = 200, max_depth: int = 30) -> DataFrame:
     """The data behind the three charts, in long form (chart, category,
     measure, value): crashes per hour, serious rate per borough, and class-1

@@ -171,8 +171,9 @@ def prepare_crash_batch(
     return accident_rows(link_weather(first_valid_crashes(raw, year_min, year_max), weather))
 
 
-def accident_rows(linked: DataFrame) -> DataFrame:
-    """Typed crash lines with their weather ids as rows of the accidents table."""
+def accident_rows(linked: DataFrame, *more: str) -> DataFrame:
+    """Typed crash lines with their weather ids as rows of the accidents table, followed by
+    ``more`` of their columns."""
     shaped = linked.select(
         "accident_id",
         "crash_datetime",
@@ -187,8 +188,10 @@ def accident_rows(linked: DataFrame) -> DataFrame:
         "num_deaths",
         "severity",
         "weather_id",
+        *more,
     )
-    return conform(shaped, ACCIDENTS_SCHEMA)
+    columns = [F.col(f.name).cast(f.dataType).alias(f.name) for f in ACCIDENTS_SCHEMA.fields]
+    return shaped.select(*columns, *more)
 
 
 RULES = (

@@ -9,6 +9,7 @@ deviations, the category lists, the class counts and the coefficients.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml.classification import (
     LogisticRegression,
@@ -17,13 +18,14 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from incident_analytics.operators import features as FT
+from incident_analytics.operators.joins import join_dimension
 from incident_analytics.operators.metrics import class_report, confusion_counts
-from incident_analytics.sources.tables import CRASH_RECORDS, read_table
+from incident_analytics.sources.tables import CRASH_RECORDS, WEATHER_DAYS, read_table
 
 MINIMUM_TRAINING_ROWS = 5_000
 RANDOM_STATE = 42
@@ -194,17 +196,23 @@ class PreparedRows:
     names: list[str]
 
 
-def prepare(rows: DataFrame) -> PreparedRows:
-    """Standardize, index and assemble every row using training statistics only."""
+def prepare(rows: DataFrame, measures: tuple = (), categories: tuple = ()) -> PreparedRows:
+    """Standardize, index and assemble every row using training statistics only.
+
+    ``measures`` and ``categories`` are columns to use beside the usual features.  A
+    measure that is null gets 0 after scaling, which is the training mean."""
     train = _train(rows)
-    stats = FT.standardization_stats(train)
-    indexers = FT.fit_category_indexers(train)
-    assembled = FT.assemble(FT.standardize(rows, stats), indexers)
+    numeric = (*FT.NUMERIC_FEATURES, *measures)
+    scaled = FT.standardize(rows, FT.standardization_stats(train, numeric))
+    if measures:
+        scaled = scaled.fillna(0.0, [f"{c}_z" for c in measures])
+    indexers = FT.fit_category_indexers(train, (*FT.CATEGORICAL_FEATURES, *categories))
+    assembled = FT.assemble(scaled, indexers, numeric)
     weights = FT.class_weights(train)
     weighted = assembled.join(
         F.broadcast(weights.select("severity", "weight")), "severity", "left"
     ).withColumn("label", F.col("severity").cast("double"))
-    return PreparedRows(weighted, FT.feature_names(indexers))
+    return PreparedRows(weighted, FT.feature_names(indexers, numeric))
 
 
 def assemble_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -450,6 +458,67 @@ def severity_experiment_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return severity_experiment(_accidents(spark, data_dir))
 
 
+# --- weather as a feature ----------------------------------------------------------------
+
+WEATHER_MEASURES = ("temp_max", "temp_min", "precipitation")
+WEATHER_CATEGORIES = ("weather_description",)
+
+# The part of the experiment that does not depend on what the models learn.
+WEATHER_EXPERIMENT_ROWS_SQL = f"""
+WITH {_SPLIT_CTE}
+SELECT f.features, m.model, a.actual, p.predicted,
+       (SELECT count(*) FROM split WHERE split = 'test' AND severity = a.actual) AS actual_rows
+FROM (VALUES ('base'), ('weather')) f(features), (VALUES ('logistic'), ('forest')) m(model),
+     (VALUES (0), (1)) a(actual), (VALUES (0), (1)) p(predicted)
+WHERE (SELECT count(*) FROM split) >= 5000
+"""
+
+
+def with_day_weather(rows: DataFrame, weather: DataFrame) -> DataFrame:
+    """``rows`` with the measures and description of the weather day they link to.
+
+    Rows that link to no stored day stay, with null measures and ``Unknown``.  If several
+    days share an id, the smallest values count, so no row is repeated."""
+    columns = (*WEATHER_MEASURES, *WEATHER_CATEGORIES)
+    days = weather.groupBy("weather_id").agg(F.min(F.struct(*columns)).alias("day"))
+    joined = join_dimension(rows, days, "weather_id", "left").select("*", "day.*").drop("day")
+    return joined.fillna(FT.UNKNOWN, list(WEATHER_CATEGORIES))
+
+
+def weather_model_experiment(
+    accidents: DataFrame,
+    weather: DataFrame,
+    minimum_rows: int = MINIMUM_TRAINING_ROWS,
+    num_trees: int = 200,
+    max_depth: int = 30,
+) -> DataFrame:
+    """Does the day's weather help to predict severity?  Both models, trained with and
+    without it on the same crashes, and their confusion counts on the same later 20%.
+
+    ``actual_rows`` is the number of test crashes of the row's actual class.  With fewer
+    than ``minimum_rows`` crashes a message is printed and there are no rows."""
+    rows = with_day_weather(FT.feature_table(accidents, "weather_id"), weather)
+    if not check_training_size(rows, minimum_rows).first()["train"]:
+        schema = "features STRING, model STRING, actual INT, predicted INT, crashes BIGINT, actual_rows BIGINT"
+        return accidents.sparkSession.createDataFrame([], schema)
+    split = FT.chronological_split(rows)
+    counts = []
+    for features, columns in (("base", ()), ("weather", (WEATHER_MEASURES, WEATHER_CATEGORIES))):
+        prepared = prepare(split, *columns)
+        for name, model in (
+            ("logistic", fit_logistic(prepared)),
+            ("forest", fit_forest(prepared, num_trees=num_trees, max_depth=max_depth)),
+        ):
+            found = confusion_counts(score(model, prepared)).withColumnRenamed("count", "crashes")
+            counts.append(found.select(F.lit(features).alias("features"), F.lit(name).alias("model"), "*").checkpoint())
+    same_class = Window.partitionBy("features", "model", "actual")
+    return reduce(DataFrame.unionByName, counts).withColumn("actual_rows", F.sum("crashes").over(same_class))
+
+
+def weather_model_experiment_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return weather_model_experiment(_accidents(spark, data_dir), read_table(spark, data_dir, WEATHER_DAYS))
+
+
 # --- threshold curve and forest importances ------------------------------------------
 
 # Probability thresholds of the curve: 0.05 to 0.95 in steps of 0.05.

@@ -41,15 +41,16 @@ def require_columns(df: DataFrame, required=REQUIRED_COLUMNS) -> DataFrame:
     return df
 
 
-def read_crash_reports(raw: DataFrame) -> DataFrame:
-    """Normalized crash export: ``SRC_ORDER`` and the eleven required text columns.
+def read_crash_reports(raw: DataFrame, *more: str) -> DataFrame:
+    """Normalized crash export: ``SRC_ORDER``, the eleven required text columns, and any
+    ``more``, by their normalized names.
 
     Headers are normalized, the required columns checked, other columns
     dropped, and values equal to a null token become null; blanks and padding
     are kept as they are.
     """
-    df = require_columns(normalize_headers(raw), REQUIRED_COLUMNS + (ORDER_COLUMN,))
+    df = require_columns(normalize_headers(raw), (*REQUIRED_COLUMNS, ORDER_COLUMN, *more))
     return df.select(
         F.col(ORDER_COLUMN),
-        *[null_if_token(F.col(c).cast("string")).alias(c) for c in REQUIRED_COLUMNS],
+        *[null_if_token(F.col(c).cast("string")).alias(c) for c in (*REQUIRED_COLUMNS, *more)],
     )

@@ -9,11 +9,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from incident_analytics.operators import features as FT
 from incident_analytics.operators.features import NUMERIC_FEATURES
 from incident_analytics.operators.metrics import class_report, confusion_counts
 from incident_analytics.plans import models as M
 from incident_analytics.sources.tables import read_table
-from tests.conftest import assert_same_rows, data_root
+from tests.conftest import assert_same_rows, data_root, duckdb_rows
 
 CASES = [
     (M.model_input_job, M.MODEL_INPUT_SQL),
@@ -233,3 +234,35 @@ def test_calibration_against_brute_force(spark):
     assert [g[:4] for g in got] == [e[:4] for e in expected]
     for g, e in zip(got, expected):
         assert abs(g[4] - e[4]) < 1e-12 and abs(g[5] - e[5]) < 1e-12
+
+
+def test_weather_experiment_counts_the_same_test_rows_for_all_models(spark, mid_dir):
+    accidents, weather = (read_table(spark, mid_dir, t) for t in ("crash_records", "weather_days"))
+    found = M.weather_model_experiment(accidents, weather, num_trees=3, max_depth=4)
+    rows = [tuple(r) for r in found.collect()]
+    _, expected = duckdb_rows(mid_dir, M.WEATHER_EXPERIMENT_ROWS_SQL)
+    assert sorted((*r[:4], r[5]) for r in rows) == sorted(expected)
+    for features, model, actual, _, _, total in rows:
+        assert sum(r[4] for r in rows if r[:3] == (features, model, actual)) == total
+    assert M.weather_model_experiment(accidents.limit(100), weather).collect() == []
+
+
+def test_weather_of_crashes_without_a_stored_day(spark, small_dir):
+    """Made-up links: one day with measures, one without, one that is not stored."""
+    weather = spark.createDataFrame(
+        [(1, 50.0, 30.0, 0.1, "Rain"), (2, None, None, None, "Clear")],
+        "weather_id INT, temp_max DOUBLE, temp_min DOUBLE, precipitation DOUBLE, weather_description STRING",
+    )
+    rows = FT.feature_table(read_table(spark, small_dir, "crash_records").limit(300), "weather_id")
+    rows = rows.withColumn("weather_id", (F.col("accident_id") % 3).cast("int"))
+    joined = M.with_day_weather(rows, weather).withColumn("split", F.lit("train"))
+    prepared = M.prepare(joined, M.WEATHER_MEASURES, M.WEATHER_CATEGORIES)
+    at = {n: i for i, n in enumerate(prepared.names)}
+    assert prepared.rows.count() == 300
+    names = {0: "Unknown", 1: "Rain", 2: "Clear"}
+    for r in prepared.rows.collect():
+        # One training value only, so it is its own mean; missing ones count as the mean.
+        assert r.features[at["temp_max_z"]] == 0
+        assert [r.features[at[f"weather_description={n}"]] for n in names.values()] == [
+            float(k == r.weather_id) for k in names
+        ]
