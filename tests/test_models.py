@@ -84,6 +84,22 @@ def test_forest_scores_every_test_row(spark, small_dir):
     assert all(0 <= r["probability"] <= 1 and r["predicted"] == (r["probability"] > 0.5) for r in scored)
 
 
+def test_forest_rows_are_dealt_evenly_to_tasks(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(M, "ROWS_PER_FOREST_PARTITION", 100)
+    fitted = []
+
+    class Recorded(M.RandomForestClassifier):
+        def fit(self, rows):
+            fitted.append(rows.groupBy(F.spark_partition_id()).count().collect())
+
+    monkeypatch.setattr(M, "RandomForestClassifier", Recorded)
+    prepared = M.prepare(M.model_rows(spark, small_dir))
+    M.fit_forest(prepared, num_trees=2)
+    sizes = [r["count"] for r in fitted[0]]
+    assert sum(sizes) == prepared.rows.where("split = 'train'").count()
+    assert len(sizes) == -(-sum(sizes) // 100) and max(sizes) <= 120
+
+
 def test_experiment_reports_both_models(spark, small_dir, capsys):
     crashes = read_table(spark, small_dir, "crash_records")
     got = M.severity_experiment(crashes, minimum_rows=10, num_trees=5, max_depth=4).collect()
