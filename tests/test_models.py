@@ -100,6 +100,13 @@ def test_forest_rows_are_dealt_evenly_to_tasks(spark, small_dir, monkeypatch):
     assert len(sizes) == -(-sum(sizes) // 100) and max(sizes) <= 120
 
 
+def test_forest_partitions_follow_the_cores():
+    assert M.forest_partitions(680_000, cores=12) == 12
+    assert M.forest_partitions(1_000_000, cores=4) == 10
+    assert M.forest_partitions(25_000, cores=12) == 3
+    assert M.forest_partitions(0, cores=12) == 1
+
+
 def test_experiment_reports_both_models(spark, small_dir, capsys):
     crashes = read_table(spark, small_dir, "crash_records")
     got = M.severity_experiment(crashes, minimum_rows=10, num_trees=5, max_depth=4).collect()
