@@ -8,7 +8,7 @@ first rule a line fails: ``bad_date``, ``bad_time`` or ``bad_coordinates``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from incident_analytics.functions.dates import with_date_and_datetime
@@ -110,6 +110,15 @@ def typed_reports(raw: DataFrame, *more: str) -> DataFrame:
     return typed_lines(read_crash_reports(raw, *more), *more)
 
 
-def valid_lines(raw: DataFrame) -> DataFrame:
+def where_typed(lines: DataFrame, condition: Column) -> DataFrame:
+    """The typed ``lines`` that meet ``condition``, a rule on their typed values.
+
+    Spark moves a plain filter below the typing, where it types each line once more, in a
+    method too long for the JVM to compile.  It moves no filter past a running number."""
+    numbered = lines.withColumn("_number", F.monotonically_increasing_id())
+    return numbered.where((F.col("_number") >= 0) & condition).drop("_number")
+
+
+def valid_lines(raw: DataFrame, *more: str) -> DataFrame:
     """Only the lines that pass every validity rule."""
-    return typed_reports(raw).where(F.col("reason").isNull())
+    return where_typed(typed_reports(raw, *more), F.col("reason").isNull())

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from incident_analytics.operators.dedup import first_per_key
-from incident_analytics.operators.validate import typed_reports, with_casualties
+from incident_analytics.operators.validate import valid_lines, with_casualties
 from incident_analytics.plans.crash_export import link_weather
 from incident_analytics.plans.ingest import (
     ACCIDENTS,
@@ -50,7 +50,7 @@ FROM after a LEFT JOIN (SELECT DISTINCT * FROM before) b
 
 def latest_reports(raw: DataFrame, weather: DataFrame) -> DataFrame:
     """The last valid line per crash id whose day has weather, as an accidents row."""
-    valid = with_casualties(typed_reports(raw).where(F.col("reason").isNull()))
+    valid = with_casualties(valid_lines(raw))
     valid = valid.withColumn("accident_id", F.col("collision_id").try_cast("bigint"))
     linked = link_weather(valid.drop("collision_id", "reason"), weather)
     # The last line is the first one in falling order.

@@ -32,6 +32,8 @@ from incident_analytics.operators.validate import (
     failure_reason,
     street_name,
     typed_reports,
+    valid_lines,
+    where_typed,
     with_casualties,
 )
 from incident_analytics.plans.weather import first_readings, readings
@@ -294,8 +296,7 @@ FROM typed WHERE reason IS NULL GROUP BY id
 def keep_first_report(raw: DataFrame) -> DataFrame:
     """Per collision id (as an integer): the first valid line and the number of
     valid lines carrying the id."""
-    valid = typed_reports(raw).where(F.col("reason").isNull())
-    return valid.groupBy(F.col("collision_id").try_cast("bigint").alias("collision_id")).agg(
+    return valid_lines(raw).groupBy(F.col("collision_id").try_cast("bigint").alias("collision_id")).agg(
         F.min("src_order").alias("src_order"), F.count(F.lit(1)).alias("lines")
     )
 
@@ -323,11 +324,7 @@ def first_valid_crashes(
 
     Counts are typed on every valid line before deduplication, so a bad count
     anywhere among valid lines stops the load."""
-    valid = (
-        typed_reports(raw, *more)
-        .where(F.col("reason").isNull())
-        .where(year_bounds("crash_date", year_min, year_max))
-    )
+    valid = valid_lines(raw, *more).where(year_bounds("crash_date", year_min, year_max))
     valid = with_casualties(valid).withColumn(
         "accident_id", F.col("collision_id").try_cast("bigint")
     )
@@ -479,11 +476,11 @@ def report_quality_summary(raw: DataFrame, weather: DataFrame, feed_typed: DataF
     invalid lines by reason, then one row per id for the valid ones."""
     typed = typed_reports(raw)
     bad = (
-        typed.where(F.col("reason").isNotNull())
+        where_typed(typed, F.col("reason").isNotNull())
         .groupBy(F.col("reason").alias("outcome"))
         .agg(F.count(F.lit(1)).alias("lines"))
     )
-    valid = typed.where(F.col("reason").isNull()).select(
+    valid = valid_lines(raw).select(
         F.col("collision_id").try_cast("bigint").alias("accident_id"), "src_order", "crash_date"
     )
     firsts = first_per_key(valid, "accident_id", count_as="_lines")

@@ -15,6 +15,7 @@ from incident_analytics.operators.validate import (
     BAD_COORDINATES,
     street_name,
     typed_reports,
+    where_typed,
     with_casualties,
 )
 from incident_analytics.plans.crash_export import link_weather
@@ -76,7 +77,8 @@ def street_key(street: Column) -> Column:
 def unplaced_crashes(raw: DataFrame, stored: DataFrame) -> DataFrame:
     """The first line of each crash that has a time but, on every line, no coordinates, and
     that is not ``stored``."""
-    lines = typed_reports(raw).where(F.col("reason").isNull() | (F.col("reason") == BAD_COORDINATES))
+    timed = F.col("reason").isNull() | (F.col("reason") == BAD_COORDINATES)
+    lines = where_typed(typed_reports(raw), timed)
     # Valid lines come first, so an id that has one drops out.
     lines = lines.select(
         "*",

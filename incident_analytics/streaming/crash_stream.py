@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 
 from incident_analytics.operators.dedup import first_per_key
 from incident_analytics.operators.joins import join_dimension
-from incident_analytics.operators.validate import street_name, typed_reports, with_casualties
+from incident_analytics.operators.validate import street_name, valid_lines, with_casualties
 from incident_analytics.sources.store import TableStore
 from incident_analytics.sources.tables import ACCIDENTS_SCHEMA, conform
 
@@ -85,8 +85,7 @@ def _near_ids(lines: DataFrame) -> Column:
 
 
 def _new_firsts(lines: DataFrame, store: TableStore) -> DataFrame:
-    valid = typed_reports(lines).where(F.col("reason").isNull())
-    valid = with_casualties(valid).withColumn(
+    valid = with_casualties(valid_lines(lines)).withColumn(
         "accident_id", F.col("collision_id").try_cast("bigint")
     )
     firsts = first_per_key(valid.drop("collision_id", "reason"), "accident_id")

@@ -8,6 +8,9 @@ import pytest
 
 from incident_analytics.plans import crash_export as C
 from incident_analytics.plans import weather as W
+from incident_analytics.plans.corrections import latest_reports
+from incident_analytics.plans.recovery import unplaced_crashes
+from incident_analytics.sources.tables import CRASH_RECORDS, CRASH_REPORTS, WEATHER_DAYS, read_table
 from tests.conftest import assert_same_rows, data_root
 
 CASES = [
@@ -44,3 +47,10 @@ def test_matches_sql(spark, mid_dir, job, sql):
 def test_matches_sql_on_odd_rows(spark, job, sql):
     odd = os.path.join(data_root(), "odd")
     assert_same_rows(job(spark, odd), odd, sql)
+
+
+def test_each_line_is_typed_once(spark, small_dir, capsys):
+    raw, crashes, days = (read_table(spark, small_dir, t) for t in (CRASH_REPORTS, CRASH_RECORDS, WEATHER_DAYS))
+    for rows in (C.first_valid_crashes(raw), latest_reports(raw, days), unplaced_crashes(raw, crashes)):
+        rows.explain()
+        assert capsys.readouterr().out.count("gettimestamp(") == 1
