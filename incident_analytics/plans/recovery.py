@@ -14,7 +14,7 @@ from incident_analytics.operators.ordering import with_running_sum_before
 from incident_analytics.operators.validate import (
     BAD_COORDINATES,
     street_name,
-    typed_reports,
+    typed_lines,
     where_typed,
     with_casualties,
 )
@@ -31,6 +31,7 @@ from incident_analytics.plans.ingest import (
     store_over,
 )
 from incident_analytics.session import fresh_folder
+from incident_analytics.sources.raw_reports import read_crash_reports
 from incident_analytics.sources.store import TableStore
 from incident_analytics.sources.tables import (
     ACCIDENTS_SCHEMA,
@@ -76,18 +77,22 @@ def street_key(street: Column) -> Column:
 
 def unplaced_crashes(raw: DataFrame, stored: DataFrame) -> DataFrame:
     """The first line of each crash that has a time but, on every line, no coordinates, and
-    that is not ``stored``."""
+    that is not ``stored``.
+
+    Typing a line costs far more than looking up its id, so lines of stored crashes, which
+    are nearly all, are left out first."""
+    reports = read_crash_reports(raw).withColumn("accident_id", F.col("COLLISION_ID").try_cast("bigint"))
+    reports = reports.where("accident_id IS NOT NULL").join(stored.select("accident_id"), "accident_id", "left_anti")
     timed = F.col("reason").isNull() | (F.col("reason") == BAD_COORDINATES)
-    lines = where_typed(typed_reports(raw), timed)
+    lines = where_typed(typed_lines(reports), timed)
     # Valid lines come first, so an id that has one drops out.
     lines = lines.select(
         "*",
         F.col("collision_id").try_cast("bigint").alias("accident_id"),
         F.struct(F.col("reason").isNotNull(), "src_order").alias("order"),
-    ).where("accident_id IS NOT NULL")
+    )
     firsts = first_per_key(lines.drop("collision_id"), "accident_id", order="order")
-    unplaced = firsts.where(F.col("reason").isNotNull()).drop("reason", "order", "latitude", "longitude")
-    return with_casualties(unplaced.join(stored.select("accident_id"), "accident_id", "left_anti"))
+    return with_casualties(firsts.where(F.col("reason").isNotNull()).drop("reason", "order", "latitude", "longitude"))
 
 
 def median_places(accidents: DataFrame, zips: DataFrame) -> DataFrame:
@@ -97,7 +102,7 @@ def median_places(accidents: DataFrame, zips: DataFrame) -> DataFrame:
     Equal values are counted first, and the middle ones are found by running counts over
     ranges, so a ZIP code with very many crashes is never gathered in one task."""
     located = accidents.where(~((F.col("latitude") == 0) & (F.col("longitude") == 0)))
-    rows = located.join(zips.select("zip_code").distinct(), "zip_code", "left_semi").select(
+    rows = join_dimension(located, zips.select("zip_code").distinct(), "zip_code", "left_semi").select(
         "zip_code", street_key(F.col("street_name")).alias("street"), "latitude", "longitude"
     )
     no_street = F.lit(None).cast("string")

@@ -7,9 +7,11 @@ from statistics import median
 
 import pytest
 
+from incident_analytics.operators.validate import typed_lines
 from incident_analytics.plans import recovery as R
 from incident_analytics.plans.ingest import ACCIDENTS, create_tables
 from incident_analytics.session import fresh_folder
+from incident_analytics.sources.raw_reports import REQUIRED_COLUMNS
 from incident_analytics.sources.tables import ACCIDENTS_SCHEMA, WEATHER_SCHEMA
 from tests.conftest import assert_same_rows, data_root
 
@@ -28,6 +30,19 @@ def test_job_matches_sql(spark, folder, job, sql):
     assert_same_rows(job(spark, path), path, sql)
 
 
+def test_only_lines_of_crashes_not_stored_are_typed(spark, monkeypatch):
+    """Made-up lines: 1 is stored, 2 has no coordinates, 3 has them on its second line."""
+    names = "src_order BIGINT, " + ", ".join(f"{c.lower()} STRING" for c in REQUIRED_COLUMNS)
+    line = lambda n, i, place: (n, i, "01/02/2020", "8:00", "B", "1", place, place, "S", None, "0", "0")
+    lines = [line(1, "1", None), line(2, "2", None), line(3, "3", None), line(4, "3", "5.0"), line(5, "02", None)]
+    typed = []
+    monkeypatch.setattr(R, "typed_lines", lambda rows: typed.append(rows.count()) or typed_lines(rows))
+    stored = spark.createDataFrame([(1,), (9,)], "accident_id BIGINT")
+    found = R.unplaced_crashes(spark.createDataFrame(lines, names), stored).collect()
+    assert [r.accident_id for r in found] == [2]
+    assert typed == [4]
+
+
 def test_median_places_against_python(spark):
     """Made-up crashes: odd and even groups, equal values, and places that do not count."""
     rows = [("1", " Main St ", float(i % 7), float(i)) for i in range(1, 11)]
