@@ -52,6 +52,14 @@ def test_training_rows_precede_test_rows(spark, mid_dir):
     assert got["train"]["n"] == int(0.8 * n)
 
 
+def test_all_partitions_have_training_and_test_rows(spark, mid_dir):
+    rows = M.model_rows(spark, mid_dir).withColumn("part", F.spark_partition_id())
+    sizes = {s: [r["count"] for r in rows.where(F.col("split") == s).groupBy("part").count().collect()] for s in ("train", "test")}
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    for counts in sizes.values():
+        assert len(counts) == partitions and max(counts) < 2 * sum(counts) / partitions
+
+
 def test_vectors_against_brute_force(spark, small_dir):
     rows = M.model_rows(spark, small_dir).collect()
     train = [r for r in rows if r["split"] == "train"]
