recover_unplaced_crashes: rank only crashes near the median

Symptom: The query shuffled about 15 times its input: 1,043 MB written and 1,212 MB read for 0.07 GB of tables.
Evidence: About 650 MB came from ranking every stored coordinate, for all streets of a ZIP code, and 188 MB from looking up ids together with the full text of every export line.
Fix: Crashes are first counted by strips of a thousandth of a degree, only those in the middle strips are ranked, and only for streets that have a crash to place. Lines that have coordinates are looked up without their other texts.
Effect: at 1 GB of input CPU 2055 -> 1718 s, shuffle 9.12 -> 3.19 GB, spill 0.00 -> 0.00 GB, read 2.01 -> 2.61 GB, longest task 29 -> 37 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 8716 -> 6355 s, shuffle 47.27 -> 28.39 GB, spill 5.54 -> 2.64 GB, read 12.53 -> 16.07 GB, longest task 58 -> 59 s, peak JVM execution memory of a task 1174 -> 772 MB; with hot keys, at 1 GB of input CPU 1787 -> 1461 s, shuffle 8.91 -> 3.15 GB, spill 0.00 -> 0.00 GB, read 1.97 -> 2.54 GB, longest task 27 -> 31 s, peak JVM execution memory of a task 587 -> 638 MB.

@@ -3,7 +3,7 @@ repairs of labels, dates and weather links."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from incident_analytics.functions.measures import severity_label
@@ -31,7 +31,7 @@ from incident_analytics.plans.ingest import (
     store_over,
 )
 from incident_analytics.session import fresh_folder
-from incident_analytics.sources.raw_reports import read_crash_reports
+from incident_analytics.sources.raw_reports import REQUIRED_COLUMNS, read_crash_reports
 from incident_analytics.sources.store import TableStore
 from incident_analytics.sources.tables import (
     ACCIDENTS_SCHEMA,
@@ -68,6 +68,14 @@ LEFT JOIN by_street s ON s.zip_code = u.zip_code AND s.street = u.street
 """
 
 
+# Two numbers as nearly all exports write them.
+PLAIN_COORDINATES = r"^-?\d{1,3}\.\d+,-?\d{1,3}\.\d+$"
+
+# Streets of a ZIP code (in rows) that are shipped whole to every task.  They are as many as
+# a city has, however many crashes happen there.
+MAX_BROADCAST_STREETS = 200_000
+
+
 def street_key(street: Column) -> Column:
     """Street names that differ in case or padding only get one key; names that say nothing
     get null."""
@@ -81,52 +89,76 @@ def unplaced_crashes(raw: DataFrame, stored: DataFrame) -> DataFrame:
 
     Typing a line costs far more than looking up its id, so lines of stored crashes, which
     are nearly all, are left out first."""
-    reports = read_crash_reports(raw).withColumn("accident_id", F.col("COLLISION_ID").try_cast("bigint"))
-    reports = reports.where("accident_id IS NOT NULL").join(stored.select("accident_id"), "accident_id", "left_anti")
+    reports = read_crash_reports(raw).withColumn("COLLISION_ID", F.col("COLLISION_ID").try_cast("bigint"))
+    reports = reports.where("COLLISION_ID IS NOT NULL")
+    # A line with coordinates only tells, by its time, whether the crash has a valid line.
+    # Its other texts are replaced, so that the lookup need not shuffle them.
+    placed = F.concat("LATITUDE", F.lit(","), "LONGITUDE").rlike(PLAIN_COORDINATES)
+    unread = [c for c in REQUIRED_COLUMNS if c not in ("COLLISION_ID", "CRASH_DATE", "CRASH_TIME")]
+    reports = reports.withColumn("placed", placed)
+    reports = reports.withColumns({c: F.when(F.col("placed"), "0").otherwise(F.col(c)) for c in unread})
+    ids = stored.select(F.col("accident_id").alias("COLLISION_ID"))
     timed = F.col("reason").isNull() | (F.col("reason") == BAD_COORDINATES)
-    lines = where_typed(typed_lines(reports), timed)
+    lines = where_typed(typed_lines(reports.drop("placed").join(ids, "COLLISION_ID", "left_anti")), timed)
     # Valid lines come first, so an id that has one drops out.
-    lines = lines.select(
-        "*",
-        F.col("collision_id").try_cast("bigint").alias("accident_id"),
-        F.struct(F.col("reason").isNotNull(), "src_order").alias("order"),
+    lines = lines.withColumnRenamed("collision_id", "accident_id").withColumn(
+        "order", F.struct(F.col("reason").isNotNull(), "src_order")
     )
-    firsts = first_per_key(lines.drop("collision_id"), "accident_id", order="order")
+    firsts = first_per_key(lines, "accident_id", order="order")
     return with_casualties(firsts.where(F.col("reason").isNotNull()).drop("reason", "order", "latitude", "longitude"))
 
 
-def median_places(accidents: DataFrame, zips: DataFrame) -> DataFrame:
+def median_places(accidents: DataFrame, zips: DataFrame, streets: DataFrame | None = None) -> DataFrame:
     """Median latitude and longitude of the crashes of each ZIP code in ``zips`` (street
-    null) and of each of its streets (``street_key``); failed placements at (0, 0) do not count.
+    null) and of each of its streets (``street_key``), or only of those in ``streets``;
+    failed placements at (0, 0) do not count.
 
-    Equal values are counted first, and the middle ones are found by running counts over
-    ranges, so a ZIP code with very many crashes is never gathered in one task."""
+    Crashes are first counted by strips of a thousandth of a degree.  Only those in the
+    strips that hold the middle are then ranked, by running counts over ranges, so a ZIP
+    code with very many crashes is neither shuffled whole nor gathered in one task."""
     located = accidents.where(~((F.col("latitude") == 0) & (F.col("longitude") == 0)))
     rows = join_dimension(located, zips.select("zip_code").distinct(), "zip_code", "left_semi").select(
         "zip_code", street_key(F.col("street_name")).alias("street"), "latitude", "longitude"
     )
-    no_street = F.lit(None).cast("string")
-    groups = F.when(F.col("street").isNull(), F.array(no_street)).otherwise(F.array(no_street, "street"))
+    if streets is not None:
+        wanted = streets.select("zip_code", "street").dropna().distinct().withColumn("wanted", F.lit(True))
+        rows = join_dimension(rows, wanted, ["zip_code", "street"], "left", MAX_BROADCAST_STREETS)
+        rows = rows.withColumn("street", F.when(F.col("wanted"), F.col("street")))
+    # The empty street stands for the whole ZIP code.
+    whole = F.lit("")
+    groups = F.when(F.col("street").isNull(), F.array(whole)).otherwise(F.array(whole, "street"))
     rows = rows.withColumn("street", F.explode(groups))
     axes = F.explode(F.create_map(F.lit("latitude"), "latitude", F.lit("longitude"), "longitude"))
     group = ["axis", "zip_code", "street"]
     values = rows.select("zip_code", "street", axes.alias("axis", "value")).where("value IS NOT NULL")
-    values = values.groupBy(*group, "value").agg(F.count(F.lit(1)).alias("n"))
-    ranked = with_running_sum_before(values, [*group, "value"], "n", "below")
-    spans = ranked.groupBy(*group).agg(F.min("below").alias("first"), F.sum("n").alias("total"))
-    spans = spans.withColumnsRenamed({c: f"{c}_" for c in group})
-    same = [F.col(c).eqNullSafe(F.col(f"{c}_")) for c in group]
-    place = F.col("below") - F.col("first")
-    # The middle two of an even number, twice the middle one of an odd number.
-    holds = [
-        (place <= middle) & (middle < place + F.col("n"))
-        for middle in (F.expr("(total - 1) div 2"), F.expr("total div 2"))
-    ]
-    middles = ranked.join(spans, same).where(holds[0] | holds[1])
+    values = values.withColumn("strip", F.round("value", 3))
+
+    # The middle two places of an even number, twice the middle one of an odd number.
+    holds = [(F.col("place") <= F.col(m)) & (F.col(m) < F.col("place") + F.col("n")) for m in ("low", "high")]
+    of_group = Window.partitionBy(*group)
+    strips = values.groupBy(*group, "strip").agg(F.count(F.lit(1)).alias("n"))
+    strips = strips.withColumns(
+        {
+            "place": F.sum("n").over(of_group.orderBy("strip")) - F.col("n"),
+            "total": F.sum("n").over(of_group),
+        }
+    )
+    strips = strips.withColumns({"low": F.expr("(total - 1) div 2"), "high": F.expr("total div 2")})
+    strips = strips.where(holds[0] | holds[1]).withColumn("before", F.min("place").over(of_group))
+    strips = strips.select(*group, "strip", *[(F.col(m) - F.col("before")).alias(m) for m in ("low", "high")])
+
+    near = join_dimension(values, strips.checkpoint(), [*group, "strip"], "inner", MAX_BROADCAST_STREETS)
+    near = near.groupBy(*group, "low", "high", "value").agg(F.count(F.lit(1)).alias("n"))
+    ranked = with_running_sum_before(near, [*group, "value"], "n", "below")
+    firsts = ranked.groupBy(*group).agg(F.min("below").alias("first"))
+    middles = join_dimension(ranked, firsts.checkpoint(), group, "inner", MAX_BROADCAST_STREETS)
+    middles = middles.withColumn("place", F.col("below") - F.col("first"))
+    middles = middles.where(holds[0] | holds[1])
     weighted = F.sum(F.col("value") * (holds[0].cast("int") + holds[1].cast("int"))) / 2
     medians = middles.groupBy(*group).agg(weighted.alias("median"))
     of = lambda axis: F.max(F.when(F.col("axis") == axis, F.col("median"))).alias(axis)
-    return medians.groupBy("zip_code", "street").agg(of("latitude"), of("longitude"))
+    places = medians.groupBy("zip_code", "street").agg(of("latitude"), of("longitude"))
+    return places.withColumn("street", F.nullif("street", whole))
 
 
 def recover_unplaced_crashes(store: TableStore, raw: DataFrame, batch_id: str) -> DataFrame:
@@ -139,7 +171,7 @@ def recover_unplaced_crashes(store: TableStore, raw: DataFrame, batch_id: str) -
     unplaced = link_weather(unplaced_crashes(raw, accidents), store.read(WEATHER)).where("zip_code IS NOT NULL")
     street = street_key(street_name(F.col("on_street_name"), F.col("off_street_name")))
     unplaced = unplaced.withColumn("street", street).checkpoint()
-    places = median_places(accidents, unplaced).checkpoint()
+    places = median_places(accidents, unplaced, unplaced).checkpoint()
     renamed = {"latitude": "zip_latitude", "longitude": "zip_longitude"}
     by_zip = places.where("street IS NULL").drop("street").withColumnsRenamed(renamed)
     by_street = places.where("street IS NOT NULL").withColumn("placed_by", F.lit("street"))

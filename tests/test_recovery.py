@@ -7,6 +7,7 @@ from statistics import median
 
 import pytest
 
+from incident_analytics.operators.ordering import with_running_sum_before
 from incident_analytics.operators.validate import typed_lines
 from incident_analytics.plans import recovery as R
 from incident_analytics.plans.ingest import ACCIDENTS, create_tables
@@ -55,6 +56,45 @@ def test_median_places_against_python(spark):
     assert got == {("1", None): middle(rows[:13]), ("1", "MAIN ST"): middle(rows[:11]), ("2", None): (1.0, 2.0)}
 
 
+def test_lines_with_coordinates_are_looked_up_without_their_texts(spark, monkeypatch):
+    """Made-up lines; places that are written unusually, or not as numbers, keep their texts."""
+    names = "src_order BIGINT, " + ", ".join(f"{c.lower()} STRING" for c in REQUIRED_COLUMNS)
+    places = {1: ("40.7", "-73.9"), 2: ("40.7", None), 3: ("4e1", "7"), 4: ("x", "-73.9"), 5: ("40.7,-73.9", "")}
+    lines = [(n, str(n), "01/02/2020", "8:00", "B", "1", *place, "S", None, "0", "0") for n, place in places.items()]
+    texts = {}
+
+    def kept(rows):
+        texts.update({r.COLLISION_ID: r.BOROUGH for r in rows.collect()})
+        return typed_lines(rows)
+
+    monkeypatch.setattr(R, "typed_lines", kept)
+    stored = spark.createDataFrame([(None,), (9,)], "accident_id BIGINT")
+    found = R.unplaced_crashes(spark.createDataFrame(lines, names), stored).collect()
+    assert {(r.accident_id, r.borough, r.zip_code, r.on_street_name) for r in found} == {
+        (n, "B", "1", "S") for n in (2, 4, 5)
+    }
+    assert texts == {1: "0", 2: "B", 3: "B", 4: "B", 5: "B"}
+
+
+def test_only_crashes_near_the_median_are_ranked(spark, monkeypatch):
+    """Made-up crashes along a line, and a ZIP code with missing and unreadable coordinates."""
+    rows = [("1", f"S{i % 5}", 40 + i * 0.0003, -73 - i * 0.0002) for i in range(1000)]
+    odd = [("2", None, float("nan"), 1.0), ("2", None, 2.0, None), ("2", None, 3.0, 2.0), ("2", None, None, None)]
+    table = spark.createDataFrame(rows + odd, "zip_code STRING, street_name STRING, latitude DOUBLE, longitude DOUBLE")
+    wanted = spark.createDataFrame([("1", "S3"), ("1", None), ("2", "S1")], "zip_code STRING, street STRING")
+    ranked = []
+
+    def counted(counts, *rest):
+        ranked.append(counts.count())
+        return with_running_sum_before(counts, *rest)
+
+    monkeypatch.setattr(R, "with_running_sum_before", counted)
+    got = {(r.zip_code, r.street): (r.latitude, r.longitude) for r in R.median_places(table, wanted, wanted).collect()}
+    middle = lambda part: (median(r[2] for r in part), median(r[3] for r in part))
+    assert got == {("1", None): middle(rows), ("1", "S3"): middle(rows[3::5]), ("2", None): (3.0, 1.5)}
+    assert sum(ranked) < 40
+
+
 def test_a_repair_changes_only_what_is_wrong(spark):
     """Made-up crashes with a wrong date, label or link each."""
     day, later = dt.date(2020, 1, 1), dt.date(2020, 1, 2)
