@@ -20,10 +20,12 @@ from incident_analytics.session import fresh_folder
 
 
 def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """All lines (line, text, first) numbered from 0 in the order of the files' paths;
-    ``first`` marks the first line of a file."""
+    """All lines (line, text, odd, first) numbered from 0 in the order of the files' paths;
+    ``odd`` is 1 for an odd number of quotes, and ``first`` marks the first line of a file."""
+    quotes = F.length("value") - F.length(F.replace(F.col("value"), F.lit('"'), F.lit("")))
     lines = spark.read.option("lineSep", "\n").text(path).select(
         F.col("value").alias("text"),
+        (quotes % 2).alias("odd"),
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("start"),
         F.monotonically_increasing_id().alias("id"),
@@ -38,7 +40,7 @@ def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     pieces = pieces.select("file", "start", "first_id", F.coalesce(F.sum("lines").over(before), F.lit(0)).alias("before"))
     place = F.col("id") - F.col("first_id")
     return join_dimension(lines, pieces.checkpoint(), ["file", "start"]).select(
-        (F.col("before") + place).alias("line"), "text", ((F.col("start") == 0) & (place == 0)).alias("first")
+        (F.col("before") + place).alias("line"), "text", "odd", ((F.col("start") == 0) & (place == 0)).alias("first")
     )
 
 
@@ -49,8 +51,8 @@ def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
     Doubled quotes and line breaks in quoted fields are kept as they are, and so are
     blanks and leading zeros; empty fields are null.  All files have the same header."""
     lines = _numbered_lines(spark, path)
-    quotes = F.length("text") - F.length(F.replace(F.col("text"), F.lit('"'), F.lit("")))
-    turns = with_position(lines.where(quotes % 2 == 1).select("line"), [F.col("line")])
+    # Stored with the lines, ``odd`` lets Parquet skip the parts of the file without such lines.
+    turns = with_position(lines.where("odd = 1").select("line"), [F.col("line")])
     broken = turns.groupBy(F.floor((F.col("position") + 1) / 2).alias("n")).agg(
         F.min("line").alias("row"), F.max("line").alias("last")
     )

@@ -6,6 +6,8 @@ import csv
 
 import pytest
 
+from incident_analytics.operators.ordering import with_position
+from incident_analytics.sources import csv_files
 from incident_analytics.sources.csv_files import read_raw_csv
 
 # Made-up fields with everything that CSV has to quote.
@@ -30,3 +32,21 @@ def test_rows_survive_any_split(spark, tmp_path, piece):
         for k, v in old.items():
             spark.conf.set(k, v)
     assert got == [[f or None for f in row] for row in rows]
+
+
+def test_line_breaks_are_looked_for_without_reading_the_text_again(spark, tmp_path, monkeypatch):
+    """Made-up rows, one with a line break."""
+    (tmp_path / "a.csv").write_text('ID,A\n1,x\n2,"y\nz"\n3,""\n')
+    plans = []
+
+    def planned(lines, order):
+        plans.append(lines._jdf.queryExecution().executedPlan().toString())
+        return with_position(lines, order)
+
+    monkeypatch.setattr(csv_files, "with_position", planned)
+    assert [tuple(r)[1:] for r in sorted(read_raw_csv(spark, str(tmp_path)).collect())] == [
+        ("1", "x"),
+        ("2", "y\nz"),
+        ("3", None),
+    ]
+    assert len(plans) == 1 and "EqualTo(odd,1)" in plans[0] and "text:string" not in plans[0]
